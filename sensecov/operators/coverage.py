@@ -67,7 +67,36 @@ def stream_records(env: DataFrame, streams: tuple[str, ...] = COVERAGE_STREAMS)
 
 def day_table(env: DataFrame, cfg: StudyConfig = DEFAULT, streams: tuple[str, ...] = COVERAGE_STREAMS) -> DataFrame:
     """One row per (stream, user_id, local day) with records: n, first_ts, last_ts."""
-    rec = stream_records(env, streams).withColumn("day", local_day(F.col("ts"), cfg.tz))
+    return days_of_records(stream_records(env, streams), cfg)
+
+
+def table_records(tables: dict[str, DataFrame], streams: tuple[str, ...] = COVERAGE_STREAMS) -> DataFrame | None:
+    """Records of stored sensor tables (already de-duplicated), as ``(stream, user_id, ts, dkey)``."""
+    parts = []
+    for stream in streams:
+        df = tables.get(stream)
+        if df is None:
+            continue
+        time_col = "start_time" if stream in ("STEPS", "STEPS_IOS") else "timestamp"
+        parts.append(
+            df.select(
+                F.lit(stream).alias("stream"),
+                "user_id",
+                F.col(time_col).alias("ts"),
+                F.lit(None).cast("string").alias("dkey"),
+            ).filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+        )
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def days_of_records(records: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Reduce records to the day table; records sharing a non-null ``dkey`` on a day count once."""
+    rec = records.withColumn("day", local_day(F.col("ts"), cfg.tz))
     per_key = rec.groupBy("stream", "user_id", "day", "dkey").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )

@@ -23,10 +23,34 @@ from sensecov.sources.raw import StudyInputs, phone_envelope
 
 
 class Study:
-    def __init__(self, spark: SparkSession, folder: str, cfg: StudyConfig = DEFAULT):
+    """Derived tables of one study.
+
+    By default everything derives from the raw tables of ``folder``. A caller
+    holding stored tables can pass ``days`` (a day table), ``ema`` (stacked
+    surveys) and ``participant`` instead.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None,
+        cfg: StudyConfig = DEFAULT,
+        days: DataFrame | None = None,
+        ema: DataFrame | None = None,
+        participant: DataFrame | None = None,
+    ):
         self.spark = prepare(spark)
         self.cfg = cfg
-        self.inputs = StudyInputs(spark, folder)
+        self.inputs = StudyInputs(spark, folder) if folder is not None else None
+        if days is not None:
+            self.days = days
+        if ema is not None:
+            self.ema = ema
+        self._participant = participant
+
+    @property
+    def participant(self) -> DataFrame:
+        return self._participant if self._participant is not None else self.inputs.participant
 
     @cached_property
     def ios_env(self) -> DataFrame:
@@ -54,7 +78,7 @@ class Study:
 
     @cached_property
     def harmonized(self) -> DataFrame:
-        return participants.harmonize_participants(self.inputs.participant, self.cfg)
+        return participants.harmonize_participants(self.participant, self.cfg)
 
     @cached_property
     def windows(self) -> DataFrame:

@@ -24,6 +24,12 @@ RAW_TABLES = (
     "ingest_history",
 )
 
+# Column layout of the two raw logs (one row per row of an uploaded SQLite log file).
+IOS_LOG_SCHEMA = (
+    "source_file string, rowid bigint, event_time double, event_id int, event_data binary, device_id string, user_id string"
+)
+ANDROID_LOG_SCHEMA = "source_file string, rowid bigint, timestamp double, data_type int, data binary"
+
 ENVELOPE_SCHEMA = (
     "source_file string, row_idx bigint, os string, user_id string, device_id string, "
     "event_id int, epoch_s double, data binary"

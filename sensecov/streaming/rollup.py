@@ -1,0 +1,81 @@
+"""Keeping a small aggregate table current from a stream of batches.
+
+Each micro-batch is reduced on its own, then merged into the previous version
+of the table, and the result is written as a new version folder
+``<root>/v=<batch id>``. A batch that is replayed after a restart rewrites
+its own version from the same previous version, so nothing is lost or applied
+twice. The streaming checkpoint records which files each batch read.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Complete versions (folders with a ``_SUCCESS`` marker) below ``root``."""
+    jvm, p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def latest(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+    found = [v for v in versions(spark, root) if below is None or v < below]
+    return spark.read.parquet(f"{root}/v={found[-1]}") if found else None
+
+
+def merge(previous: DataFrame | None, update: DataFrame, keys: list[str], combine: dict[str, Callable[[Column, Column], Column]]) -> DataFrame:
+    """Full outer merge of a batch aggregate into the previous table."""
+    if previous is None:
+        return update
+    old = previous.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in combine])
+    new = update.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in combine])
+    both = old.join(new, keys, "full_outer")
+    merged = []
+    for c, fn in combine.items():
+        o, n = F.col(f"_old_{c}"), F.col(f"_new_{c}")
+        merged.append(F.when(o.isNull(), n).when(n.isNull(), o).otherwise(fn(o, n)).alias(c))
+    return both.select(*keys, *merged)
+
+
+def run_rollup(
+    stream: DataFrame,
+    root: str,
+    reduce_batch: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    combine: dict[str, Callable[[Column, Column], Column]],
+) -> DataFrame:
+    """Run ``stream`` until no input is left and return the latest version of the table."""
+    spark = stream.sparkSession
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        update = reduce_batch(batch)
+        merged = merge(latest(spark, f"{root}/table", below=batch_id), update, keys, combine)
+        merged.write.mode("overwrite").parquet(f"{root}/table/v={batch_id}")
+
+    query = (
+        stream.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    out = latest(spark, f"{root}/table")
+    if out is None:
+        raise ValueError(f"no input reached the stream writing {root}")
+    return out
