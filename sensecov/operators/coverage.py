@@ -29,6 +29,7 @@ def _branch_records(c: dict[str, Column], branch) -> Column:
             dkey = F.concat_ws(
                 "|",
                 c["source_file"],
+                F.unix_micros(r["timestamp"]).cast("string"),
                 F.coalesce(r["wifi_connected"].cast("string"), F.lit("-")),
                 F.coalesce(r["wifi_enabled"].cast("string"), F.lit("-")),
             )
