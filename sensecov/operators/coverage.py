@@ -169,13 +169,20 @@ def missing_days(calendar: DataFrame, sensed: DataFrame) -> DataFrame:
 
 
 def daily_count_grid(counts: DataFrame) -> DataFrame:
-    """Per account: every day of its observed range times every stream it used, zero-filled."""
+    """Per account: every day of its observed range times every stream it used, zero-filled.
+
+    Counts are first gathered per (account, stream) into a day -> n map, which
+    holds at most one entry per calendar day with data; the gapless days are
+    then generated next to that map, so the grid itself is never shuffled or
+    joined.
+    """
     span = counts.groupBy("user_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    used = counts.select("user_id", "stream").distinct()
-    grid = used.join(span, "user_id").select(
-        "user_id", "stream", F.explode(F.sequence(F.col("d0"), F.col("d1"))).alias("day")
+    per_stream = counts.groupBy("user_id", "stream").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day")
     )
-    return (
-        grid.join(counts, ["user_id", "stream", "day"], "left")
-        .select("user_id", "stream", "day", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    grid = per_stream.join(span, "user_id").select(
+        "user_id", "stream", "by_day", F.explode(F.sequence(F.col("d0"), F.col("d1"))).alias("day")
+    )
+    return grid.select(
+        "user_id", "stream", "day", F.coalesce(F.col("by_day")[F.col("day")], F.lit(0)).cast("bigint").alias("n")
     )

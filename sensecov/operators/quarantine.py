@@ -25,24 +25,33 @@ def _is(c, os: str, *ids: int) -> Column:
     return (c["os"] == os) & c["event_id"].isin(list(ids))
 
 
+def _arr(c: dict[str, Column], name: str) -> Column:
+    return c[name]
+
+
 def _format_ok(c: dict[str, Column]) -> Column:
+    """Whether the payload parses in its event's format; list formats are read off the routed arrays."""
     text, obj = c["text"], c["obj"]
-    listed = P.first_value_list(obj).isNotNull()
     return (
         F.when(_is(c, "ios", 21, 16), F.lit(True))
         .when(_is(c, "ios", 987), P.is_json_scalar(text))
         .when(_is(c, "ios", *[i for i in IOS_IDS if i not in (21, 16, 987)]), obj.isNotNull())
-        .when(_is(c, "android", 9, 10, 22), listed)
+        .when(_is(c, "android", 9), _arr(c, "android_wifi_scan").isNotNull())
+        .when(_is(c, "android", 10), _arr(c, "android_bluetooth").isNotNull())
+        .when(_is(c, "android", 22), _arr(c, "android_app_usage").isNotNull())
         .when(_is(c, "android", 902), P.json_number(text).isNotNull())
-        .when(_is(c, "android", 210, 211), P.literal_list(text).isNotNull())
+        .when(_is(c, "android", 210), _arr(c, "android_calls").isNotNull())
+        .when(_is(c, "android", 211), _arr(c, "android_sms").isNotNull())
         .when(_is(c, "android", 171, 2, 91, 136, 202, 301), obj.isNotNull())
     )
 
 
 def _dropped_by_design(c: dict[str, Column]) -> Column:
     health_other = _is(c, "ios", 22) & (c["obj"]["sample_type"] != F.lit(ios.STEP_SAMPLE_TYPE))
-    empty_list = (_is(c, "android", 22) & (F.size(P.first_value_list(c["obj"])) == 0)) | (
-        _is(c, "android", 210, 211) & (F.size(P.literal_list(c["text"])) == 0)
+    empty_list = (
+        (_is(c, "android", 22) & (F.size(_arr(c, "android_app_usage")) == 0))
+        | (_is(c, "android", 211) & (F.size(_arr(c, "android_sms")) == 0))
+        | (_is(c, "android", 210) & (F.size(P.literal_list(c["text"])) == 0))
     )
     return F.coalesce(health_other | empty_list, F.lit(False))
 
@@ -52,12 +61,8 @@ def _account(c: dict[str, Column]) -> Column:
 
 
 def yields_rows(c: dict[str, Column], branches: list[Branch] = BRANCHES) -> Column:
-    """True when some sensor normaliser (device info aside) turns the row into at least one row."""
-    sizes = [
-        F.coalesce(F.size(F.when(b.matches(c), b.rows(c))), F.lit(0)) > 0
-        for b in branches
-        if b.table != "DEVICE_INFO"
-    ]
+    """True when some sensor normaliser (device info aside) gave the row at least one row."""
+    sizes = [F.coalesce(F.size(c[b.name]), F.lit(0)) > 0 for b in branches if b.table != "DEVICE_INFO"]
     out = sizes[0]
     for s in sizes[1:]:
         out = out | s
@@ -65,7 +70,10 @@ def yields_rows(c: dict[str, Column], branches: list[Branch] = BRANCHES) -> Colu
 
 
 def reject_reason(c: dict[str, Column]) -> Column:
-    """The first reason a log row with a normaliser yields nothing; null when it yields rows or is dropped by design."""
+    """The first reason a routed log row yields nothing; null when it yields rows or is dropped by design.
+
+    ``c`` holds the parsed envelope columns and one routed array per branch.
+    """
     handled = _is(c, "ios", *IOS_IDS) | _is(c, "android", *ANDROID_IDS)
     reason = (
         F.when(c["data"].isNull(), F.lit("null_payload"))
@@ -78,8 +86,19 @@ def reject_reason(c: dict[str, Column]) -> Column:
     return F.when(handled & ~yields_rows(c), reason)
 
 
-def rejected_rows(parsed: DataFrame) -> DataFrame:
+def routed(parsed: DataFrame, branches: list[Branch] = BRANCHES) -> DataFrame:
+    """Parsed envelope rows with one array column per branch (null where it does not apply)."""
     c = cols_of(parsed)
-    return parsed.select(
-        "source_file", F.col("row_idx").alias("rowid"), "os", "event_id", reject_reason(c).alias("reason")
+    return parsed.select("*", *[F.when(b.matches(c), b.rows(c)).alias(b.name) for b in branches])
+
+
+def with_reasons(parsed: DataFrame) -> DataFrame:
+    """Routed rows plus ``reject_reason``; each branch's rows are computed once and read twice."""
+    r = routed(parsed)
+    return r.withColumn("reject_reason", reject_reason(cols_of(r)))
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    return with_reasons(parsed).select(
+        "source_file", F.col("row_idx").alias("rowid"), "os", "event_id", F.col("reject_reason").alias("reason")
     ).filter(F.col("reason").isNotNull())

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from sensecov.config import ALL_TABLES, DEFAULT, StudyConfig
 from sensecov.functions.timeconv import seconds_to_instant
 from sensecov.operators import conform, participants
-from sensecov.operators.branches import cols_of, parse_envelope
-from sensecov.operators.quarantine import reject_reason
+from sensecov.operators.branches import parse_envelope
+from sensecov.operators.quarantine import with_reasons
 from sensecov.operators.tables import BRANCHES, branches_of, dedupe_wifi_state, finish_table
+from sensecov.plans.reuse import spread
 from sensecov.session import prepare, shared_dir
 from sensecov.sources.exports import load_ema, truncate_history
 from sensecov.sources.raw import StudyInputs, phone_envelope
@@ -40,6 +41,19 @@ LEDGER_COLUMNS = ("source_file", "os", "account", "rows", "rows_used", "first_ev
 _USED_BRANCHES = [b for b in BRANCHES if b.table != "DEVICE_INFO"]
 
 
+def log_envelope(inp: StudyInputs, os: str | None = None) -> DataFrame:
+    """Envelope of a study folder's logs, each scan spread over the cluster's cores when it has few splits."""
+    parts = []
+    if os in (None, "ios"):
+        parts.append(spread(phone_envelope(inp.ios_log, None)))
+    if os in (None, "android"):
+        parts.append(spread(phone_envelope(None, inp.android_log)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def new_store(spark: SparkSession, root: str | None = None) -> StudyStore:
     """A store at ``root``, or a fresh one below the cluster's shared folder."""
     if root is None:
@@ -90,9 +104,8 @@ def pending(env: DataFrame, done: DataFrame | None) -> DataFrame:
 
 def route_rows(env: DataFrame) -> DataFrame:
     """Envelope rows with one array of output rows per normaliser and a reject reason."""
-    parsed = parse_envelope(env)
-    c = cols_of(parsed)
-    return parsed.select(
+    r = with_reasons(parse_envelope(env))
+    return r.select(
         "source_file",
         F.col("row_idx").alias("rowid"),
         "os",
@@ -100,8 +113,8 @@ def route_rows(env: DataFrame) -> DataFrame:
         "epoch_s",
         "user_id",
         "device_id",
-        reject_reason(c).alias("reject_reason"),
-        *[F.when(b.matches(c), b.rows(c)).alias(b.name) for b in BRANCHES],
+        "reject_reason",
+        *[b.name for b in BRANCHES],
     )
 
 
@@ -215,7 +228,7 @@ def ingest_phone_logs(spark: SparkSession, folder: str, store: str | None = None
     prepare(spark)
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    env = phone_envelope(inp.ios_log, inp.android_log)
+    env = log_envelope(inp)
     batch = st.next_batch_id()
     ingest_batch(st, env, batch)
     ledger = st.ledger()
@@ -227,8 +240,7 @@ def resume_ingest(spark: SparkSession, folder: str, store: str | None = None) ->
     prepare(spark)
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    env = phone_envelope(inp.ios_log, inp.android_log)
-    return ingest_batch(st, env, st.next_batch_id(), history=inp.ingest_history)
+    return ingest_batch(st, log_envelope(inp), st.next_batch_id(), history=inp.ingest_history)
 
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,7 +262,7 @@ def ingest_selected_streams(
     chosen = choose_tables(streams)
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    env = phone_envelope(inp.ios_log, inp.android_log)
+    env = log_envelope(inp)
     batch = st.next_batch_id()
     ingest_batch(st, env, batch, tables=chosen)
     return batch_table_counts(st, batch, chosen)
@@ -260,7 +272,7 @@ def _normalise_os(spark: SparkSession, folder: str, os: str, store: str | None)
     prepare(spark)
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    env = phone_envelope(inp.ios_log, None) if os == "ios" else phone_envelope(None, inp.android_log)
+    env = log_envelope(inp, os)
     tables = sorted({b.table for b in BRANCHES if b.os == os})
     batch = st.next_batch_id()
     ingest_batch(st, env, batch, tables=tables)
@@ -283,7 +295,7 @@ def quarantine_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
 
     inp = StudyInputs(spark, folder)
     prepare(spark)
-    return rejected_rows(parse_envelope(phone_envelope(inp.ios_log, inp.android_log)))
+    return rejected_rows(parse_envelope(log_envelope(inp)))
 
 
 def conform_location(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensecov.config import COVERAGE_STREAMS, DEFAULT, StudyConfig
 from sensecov.operators import coverage
-from sensecov.plans.ingest import ingest_batch, new_store
+from sensecov.plans.ingest import ingest_batch, log_envelope, new_store
 from sensecov.plans.reuse import reuse
 from sensecov.plans.study import Study
 from sensecov.session import prepare
 from sensecov.sources.exports import load_ema
-from sensecov.sources.raw import StudyInputs, phone_envelope
+from sensecov.sources.raw import StudyInputs
 from sensecov.sources.store import StudyStore
 
 
@@ -43,8 +43,7 @@ def refresh_participant_report(
     prepare(spark)
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    env = phone_envelope(inp.ios_log, inp.android_log)
-    ingest_batch(st, env, st.next_batch_id(), history=inp.ingest_history)
+    ingest_batch(st, log_envelope(inp), st.next_batch_id(), history=inp.ingest_history)
     st.write_snapshot(load_ema([inp.ema_wave1, inp.ema_wave2]), "exports", "ema")
     st.write_snapshot(inp.participant, "exports", "participant")
     study = report_from_store(st, cfg)
