@@ -30,6 +30,8 @@ def spark_rows(df: DataFrame, columns: list[str] | None = None) -> Counter:
             c = F.unix_micros(c)
         elif isinstance(t, T.TimestampNTZType):
             c = F.unix_micros(c.cast("timestamp"))
+        elif isinstance(t, T.BinaryType):
+            c = F.hex(c)
         elif isinstance(t, (T.DateType, T.DecimalType)):
             c = c.cast("string")
         elif isinstance(t, (T.MapType, T.ArrayType, T.StructType)):
@@ -57,3 +59,31 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).items())[:limit]
     only_b = list((b - a).items())[:limit]
     return f"only in spark: {only_a}\nonly in brute force: {only_b}"
+
+
+def duck_value(v):
+    import datetime as dt
+    from decimal import Decimal
+
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        d = v - dt.datetime(1970, 1, 1)
+        return (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds
+    if isinstance(v, dt.date):
+        return str(v)
+    if isinstance(v, Decimal):
+        return str(v)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v).hex().upper()
+    return _canon(v)
+
+
+def duck_rows(con, sql: str, columns: list[str]) -> Counter:
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    out = Counter()
+    for r in cur.fetchall():
+        d = dict(zip(names, r))
+        out[tuple(duck_value(d[c]) for c in columns)] += 1
+    return out
