@@ -12,12 +12,34 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensecov.functions import payloads as P
 
 
+_EXPRESSIONS: dict = {}
+
+
+def cached_expr(key, build: Callable[[], Column]) -> Column:
+    """Build a column expression once per Spark context and reuse it.
+
+    Normaliser expressions depend only on column names; building one means
+    thousands of calls into the JVM, so jobs sharing a session share them.
+    """
+    sc = SparkContext._active_spark_context
+    full_key = (id(sc), getattr(sc, "startTime", None), key)
+    expr = _EXPRESSIONS.get(full_key)
+    if expr is None:
+        expr = _EXPRESSIONS[full_key] = build()
+    return expr
+
+
+def _names(c: dict[str, Column]) -> tuple[str, ...]:
+    return tuple(sorted(c))
+
+
 @dataclass(frozen=True)
 class Branch:
     name: str
@@ -29,7 +51,14 @@ class Branch:
     time_col: str | None = "timestamp"
 
     def matches(self, c: dict[str, Column]) -> Column:
-        return (c["os"] == F.lit(self.os)) & c["event_id"].isin(list(self.event_ids))
+        return cached_expr(
+            ("matches", self.name, _names(c)),
+            lambda: (c["os"] == F.lit(self.os)) & c["event_id"].isin(list(self.event_ids)),
+        )
+
+    def rows_of(self, c: dict[str, Column]) -> Column:
+        """This branch's output rows for a row with columns ``c`` (null when it does not apply)."""
+        return cached_expr(("rows", self.name, _names(c)), lambda: F.when(self.matches(c), self.rows(c)))
 
 
 def one_row(cond: Column, **cols: Column) -> Column:
@@ -52,11 +81,16 @@ def parse_envelope(env: DataFrame) -> DataFrame:
     iOS JSON payloads cut short are repaired row by row; Android payloads are
     not repaired. Each payload is decoded and parsed once.
     """
-    text = P.utf8_text(F.col("data"))
+    text = cached_expr("text", lambda: P.utf8_text(F.col("data")))
     parsed = env.withColumn("text", text)
-    obj = F.when(
-        (F.col("os") == "ios") & F.col("event_id").isin(list(IOS_JSON_IDS)), P.repaired_object(F.col("text"))
-    ).when((F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_JSON_IDS)), P.json_object(F.col("text")))
+    obj = cached_expr(
+        "obj",
+        lambda: F.when(
+            (F.col("os") == "ios") & F.col("event_id").isin(list(IOS_JSON_IDS)), P.repaired_object(F.col("text"))
+        ).when(
+            (F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_JSON_IDS)), P.json_object(F.col("text"))
+        ),
+    )
     return parsed.withColumn("obj", obj)
 
 
@@ -64,7 +98,7 @@ def branch_frame(parsed: DataFrame, branch: Branch) -> DataFrame:
     """Rows of one branch as a DataFrame: ``source_file, rowid`` and the branch's columns."""
     c = cols_of(parsed)
     return parsed.filter(branch.matches(c)).select(
-        "source_file", F.col("row_idx").alias("rowid"), F.inline(branch.rows(c))
+        "source_file", F.col("row_idx").alias("rowid"), F.inline(branch.rows_of(c))
     )
 
 
@@ -77,5 +111,5 @@ def route(parsed: DataFrame, branches: list[Branch]) -> DataFrame:
         "os",
         "event_id",
         "epoch_s",
-        *[F.when(b.matches(c), b.rows(c)).alias(b.name) for b in branches],
+        *[b.rows_of(c).alias(b.name) for b in branches],
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sensecov.config import COVERAGE_STREAMS, DEFAULT, StudyConfig
 from sensecov.functions.timeconv import local_day
-from sensecov.operators.branches import cols_of, parse_envelope
+from sensecov.operators.branches import cached_expr, cols_of, parse_envelope
 from sensecov.operators.tables import BRANCHES
 
 RECORD_TYPE = "array<struct<stream:string,user_id:string,ts:timestamp,dkey:string>>"
@@ -42,8 +42,10 @@ def _branch_records(c: dict[str, Column], branch) -> Column:
             dkey.alias("dkey"),
         )
 
-    rows = F.when(branch.matches(c), branch.rows(c))
-    return F.coalesce(F.transform(rows, record), F.array().cast(RECORD_TYPE))
+    return cached_expr(
+        ("records", branch.name, tuple(sorted(c))),
+        lambda: F.coalesce(F.transform(branch.rows_of(c), record), F.array().cast(RECORD_TYPE)),
+    )
 
 
 def stream_records(env: DataFrame, streams: tuple[str, ...] = COVERAGE_STREAMS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensecov.functions import payloads as P
 from sensecov.operators import ios
-from sensecov.operators.branches import Branch, cols_of
+from sensecov.operators.branches import Branch, cached_expr, cols_of
 from sensecov.operators.tables import BRANCHES
 
 IOS_IDS = (151, 152, 18, 181, 19, 21, 22, 23, 987, 16, 13, 14, 111, 11)
@@ -89,13 +89,14 @@ def reject_reason(c: dict[str, Column]) -> Column:
 def routed(parsed: DataFrame, branches: list[Branch] = BRANCHES) -> DataFrame:
     """Parsed envelope rows with one array column per branch (null where it does not apply)."""
     c = cols_of(parsed)
-    return parsed.select("*", *[F.when(b.matches(c), b.rows(c)).alias(b.name) for b in branches])
+    return parsed.select("*", *[b.rows_of(c).alias(b.name) for b in branches])
 
 
 def with_reasons(parsed: DataFrame) -> DataFrame:
     """Routed rows plus ``reject_reason``; each branch's rows are computed once and read twice."""
     r = routed(parsed)
-    return r.withColumn("reject_reason", reject_reason(cols_of(r)))
+    c = cols_of(r)
+    return r.withColumn("reject_reason", cached_expr(("reject", tuple(sorted(c))), lambda: reject_reason(c)))
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:

@@ -166,10 +166,17 @@ def ingest_batch(
     """
     spark = store.spark
     tables = list(ALL_TABLES) if tables is None else tables
-    todo = pending(env, done_files(store, history, before_batch=batch_id))
-    if todo.isEmpty():
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    batch_env = env.join(todo.select("source_file"), "source_file", "left_semi")
+    done = done_files(store, history, before_batch=batch_id)
+    if done is None:
+        # Nothing ingested before: every file is pending, no join needed.
+        if env.isEmpty():
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        batch_env = env
+    else:
+        todo = pending(env, done)
+        if todo.isEmpty():
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        batch_env = env.join(todo.select("source_file"), "source_file", "left_semi")
     store.write_batch(route_rows(batch_env), batch_id, "staging")
     staged = spark.read.parquet(store.path("staging")).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
