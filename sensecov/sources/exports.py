@@ -7,7 +7,7 @@ replaces the previous copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensecov.config import DEFAULT, StudyConfig
@@ -64,3 +64,45 @@ def truncate_history(participant_variable: DataFrame, cfg: StudyConfig = DEFAULT
     return participant_variable.withColumn(
         "formerVariableValues", F.right(F.col("formerVariableValues"), F.lit(cfg.history_chars))
     )
+
+
+# Text that exports use for a missing value.
+NULL_TOKENS = ("", "NA", "N/A", "NaN", "null", "NULL", "None")
+
+
+def read_export_csv(spark: SparkSession, path: str, schema: str | None = None, null_tokens=NULL_TOKENS) -> DataFrame:
+    """One exported CSV (header row, quoted fields that may span lines) with export null tokens as null.
+
+    Columns are text unless a schema is given; typed values that do not parse
+    become null. Multi-line CSV is read one file per task, so large exports are
+    best converted to Parquet once.
+    """
+    reader = (
+        spark.read.option("header", "true")
+        .option("multiLine", "true")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        # Leading and trailing spaces are data (a code with a leading space is another code).
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.csv(path)
+    tokens = list(null_tokens)
+    return df.select(
+        *[
+            F.when(F.col(f"`{c}`").cast("string").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
+            for c in df.columns
+        ]
+    )
+
+
+def read_export_bundle(spark: SparkSession, folder: str, names: list[str], null_tokens=NULL_TOKENS) -> dict[str, DataFrame]:
+    """Coaching exports: one table per ``<folder>/<name>.csv``, named after the file."""
+    return {n: read_export_csv(spark, f"{folder.rstrip('/')}/{n}.csv", null_tokens=null_tokens) for n in names}
+
+
+def read_ema_csvs(spark: SparkSession, paths: list[str], null_tokens=NULL_TOKENS) -> DataFrame:
+    """Survey exports given as CSV files, one per questionnaire version, stacked as :func:`load_ema` does."""
+    return load_ema([read_export_csv(spark, p, null_tokens=null_tokens) for p in paths])
