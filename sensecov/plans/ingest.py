@@ -32,7 +32,7 @@ from sensecov.sources.exports import load_ema, truncate_history
 from sensecov.sources.raw import StudyInputs, phone_envelope
 from sensecov.sources.store import StudyStore
 
-WRITE_THREADS = 4
+WRITE_THREADS = 8
 LEDGER_SCHEMA = (
     "source_file string, os string, account string, rows bigint, rows_used bigint, "
     "first_event timestamp, last_event timestamp, status string"
@@ -169,7 +169,7 @@ def ingest_batch(
     done = done_files(store, history, before_batch=batch_id)
     if done is None:
         # Nothing ingested before: every file is pending, no join needed.
-        if env.isEmpty():
+        if env.select("source_file").isEmpty():
             return spark.createDataFrame([], LEDGER_SCHEMA)
         batch_env = env
     else:

@@ -33,7 +33,12 @@ def spread(df: DataFrame) -> DataFrame:
     groups would otherwise be parsed by a handful of tasks. A scan of many files
     already has enough splits and is left alone (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
