@@ -1,10 +1,16 @@
-"""Keeping a small aggregate table current from a stream of batches.
-
-Each micro-batch is reduced on its own, then merged into the previous version
-of the table, and the result is written as a new version folder
-``<root>/v=<batch id>``. A batch that is replayed after a restart rewrites
-its own version from the same previous version, so nothing is lost or applied
-twice. The streaming checkpoint records which files each batch read.
+"""Keeping an aggregate table current from a stream of batches.
+
+Each micro-batch is reduced on its own, then merged into the previous state,
+and the result is written under the batch's id, so a batch replayed after a
+restart rewrites its own output from the same previous state and nothing is
+lost or applied twice. The streaming checkpoint records which files each
+batch read.
+
+Unpartitioned state (small tables, such as one row per account) is written as
+a whole new version ``<root>/table/v=<batch id>``. Partitioned state (such as
+daily counts, partitioned by day) is stored as ``<root>/parts/<col>=<value>/
+v=<batch id>``: a batch rewrites only the partitions it touches, so its cost
+follows the batch, not the whole history; late rows touch their own old day.
 """
 
 from __future__ import annotations
@@ -53,20 +59,50 @@ def merge(previous: DataFrame | None, update: DataFrame, keys: list[str], combin
     return both.select(*keys, *merged)
 
 
+def latest_parts(spark: SparkSession, path: str, part_col: str, below: int | None = None) -> DataFrame | None:
+    """Partitioned state: for each partition value, its rows of the newest version (below a batch id)."""
+    jvm, p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return None
+    parts = spark.read.parquet(path)
+    if below is not None:
+        parts = parts.filter(F.col("v") < below)
+    newest = parts.groupBy(part_col).agg(F.max("v").alias("v"))
+    return parts.join(newest, [part_col, "v"], "left_semi").drop("v")
+
+
 def run_rollup(
     stream: DataFrame,
     root: str,
     reduce_batch: Callable[[DataFrame], DataFrame],
     keys: list[str],
     combine: dict[str, Callable[[Column, Column], Column]],
+    part_col: str | None = None,
 ) -> DataFrame:
-    """Run ``stream`` until no input is left and return the latest version of the table."""
+    """Run ``stream`` until no input is left and return the current table.
+
+    With ``part_col`` the state is partitioned by that key column and each
+    batch rewrites only the partitions present in its update.
+    """
     spark = stream.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         update = reduce_batch(batch)
-        merged = merge(latest(spark, f"{root}/table", below=batch_id), update, keys, combine)
-        merged.write.mode("overwrite").parquet(f"{root}/table/v={batch_id}")
+        if part_col is None:
+            merged = merge(latest(spark, f"{root}/table", below=batch_id), update, keys, combine)
+            merged.write.mode("overwrite").parquet(f"{root}/table/v={batch_id}")
+            return
+        previous = latest_parts(spark, f"{root}/parts", part_col, below=batch_id)
+        if previous is not None:
+            touched = update.select(part_col).distinct()
+            previous = previous.join(touched, part_col, "left_semi")
+        merged = merge(previous, update, keys, combine).withColumn("v", F.lit(batch_id).cast("bigint"))
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part_col, "v")
+            .parquet(f"{root}/parts")
+        )
 
     query = (
         stream.writeStream.foreachBatch(per_batch)
@@ -75,7 +111,7 @@ def run_rollup(
         .start()
     )
     query.awaitTermination()
-    out = latest(spark, f"{root}/table")
+    out = latest(spark, f"{root}/table") if part_col is None else latest_parts(spark, f"{root}/parts", part_col)
     if out is None:
         raise ValueError(f"no input reached the stream writing {root}")
     return out
