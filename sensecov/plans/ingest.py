@@ -158,25 +158,31 @@ def ingest_batch(
     batch_id: int,
     tables: list[str] | None = None,
     history: DataFrame | None = None,
+    failed_files: DataFrame | None = None,
 ) -> DataFrame:
     """Ingest the files of ``env`` not yet done; returns this batch's ledger rows.
 
     Writes, in order: staged rows, each chosen sensor table, the quarantine,
     then the ledger. Rerunning a batch number overwrites that batch only.
+    ``failed_files`` (ledger rows of files that could not be read) are added
+    to this batch's ledger; such files are not done and are retried later.
     """
     spark = store.spark
     tables = list(ALL_TABLES) if tables is None else tables
     done = done_files(store, history, before_batch=batch_id)
     if done is None:
         # Nothing ingested before: every file is pending, no join needed.
-        if env.select("source_file").isEmpty():
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+        nothing = env.select("source_file").isEmpty()
         batch_env = env
     else:
         todo = pending(env, done)
-        if todo.isEmpty():
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+        nothing = todo.isEmpty()
         batch_env = env.join(todo.select("source_file"), "source_file", "left_semi")
+    if nothing:
+        if failed_files is None or failed_files.isEmpty():
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        store.write_batch(failed_files.withColumn("recorded_at", F.current_timestamp()), batch_id, "ledger")
+        return store.ledger().filter(F.col("batch_id") == batch_id).select(*LEDGER_COLUMNS)
     store.write_batch(route_rows(batch_env), batch_id, "staging")
     staged = spark.read.parquet(store.path("staging")).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
@@ -212,7 +218,10 @@ def ingest_batch(
     for r in rejected[1:]:
         quarantine = quarantine.unionByName(r)
     store.write_batch(quarantine, batch_id, "quarantine")
-    store.write_batch(ledger_rows(staged).withColumn("recorded_at", F.current_timestamp()), batch_id, "ledger")
+    ledger = ledger_rows(staged)
+    if failed_files is not None:
+        ledger = ledger.unionByName(failed_files.select(*LEDGER_COLUMNS))
+    store.write_batch(ledger.withColumn("recorded_at", F.current_timestamp()), batch_id, "ledger")
     return store.ledger().filter(F.col("batch_id") == batch_id).select(*LEDGER_COLUMNS)
 
 
@@ -343,3 +352,39 @@ def discharge_dates_table(spark: SparkSession, folder: str, store: str | None =
 
 
 __all__ = ["branches_of"]
+
+
+def ingest_raw_folder(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Ingest uploaded SQLite log files below ``root`` that are not yet ``ok`` in the store.
+
+    Only file names are listed to find pending files; only those files are
+    opened. Files that cannot be read or hold no events table get a ledger row
+    with that status and are tried again on the next run. Returns this run's
+    ledger rows.
+    """
+    from sensecov.sources import sqlite_logs as L
+
+    prepare(spark)
+    st = new_store(spark, store)
+    batch = st.next_batch_id()
+    listed = L.list_log_files(spark, root)
+    done = done_files(st, None, before_batch=batch)
+    todo = listed if done is None else listed.join(done, "source_file", "left_anti")
+    # The pending file list is metadata the file listing already holds; it selects what the scan opens.
+    paths = [r.path for r in todo.select("path").collect()]
+    rows = L.read_sqlite_files(spark, root, paths)
+    staged_rows = f"{st.path('raw_rows')}/batch_id={batch}"
+    rows.write.mode("overwrite").parquet(staged_rows)
+    rows = spark.read.parquet(staged_rows)
+    failed = L.file_statuses(rows).filter(F.col("status") != "ok").select(
+        "source_file",
+        "os",
+        F.regexp_extract("source_file", r"phone/([^/]*)/", 1).alias("account"),
+        F.lit(0).cast("bigint").alias("rows"),
+        F.lit(0).cast("bigint").alias("rows_used"),
+        F.lit(None).cast("timestamp").alias("first_event"),
+        F.lit(None).cast("timestamp").alias("last_event"),
+        "status",
+    )
+    env = phone_envelope(L.ios_log_of(rows), L.android_log_of(rows))
+    return ingest_batch(st, spread(env), batch, failed_files=failed)

@@ -117,20 +117,33 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(rows, schema=_ARROW_SCHEMA)
 
 
-def read_sqlite_files(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of every ``*.db`` / ``*.dbr`` file below ``root`` (recursively), with a status per file.
+def _relative(root: str):
+    return F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root.rstrip("/")) + "/", "")
 
-    ``source_file`` is the path below ``root`` (for example ``phone/<account>/<file>``).
-    """
-    root = root.rstrip("/")
+
+def list_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, source_file)`` of every log file below ``root``; file contents are not read."""
     files = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.{db,dbr}")
-        .load(root)
+        .load(root.rstrip("/"))
     )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + re.escape(root) + "/", "")
-    return files.select(rel.alias("source_file"), "content").mapInArrow(_read_files, FILE_ROWS_SCHEMA)
+    return files.select("path", _relative(root).alias("source_file"))
+
+
+def read_sqlite_files(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
+    """Rows of the ``*.db`` / ``*.dbr`` files below ``root`` (recursively), with a status per file.
+
+    ``source_file`` is the path below ``root`` (for example ``phone/<account>/<file>``).
+    With ``paths``, only those files are opened.
+    """
+    reader = spark.read.format("binaryFile")
+    if paths is None:
+        files = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.{db,dbr}").load(root.rstrip("/"))
+    else:
+        files = reader.load(paths) if paths else spark.createDataFrame([], "path string, content binary")
+    return files.select(_relative(root).alias("source_file"), "content").mapInArrow(_read_files, FILE_ROWS_SCHEMA)
 
 
 def ios_log_of(file_rows: DataFrame) -> DataFrame:
