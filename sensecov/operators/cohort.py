@@ -99,8 +99,12 @@ def covered_day_indices(report: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     )
 
 
-def dropout_curve(covered: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Per study day: people with core data, without, and in total (each person once per day)."""
+def dropout_curve(covered: DataFrame, cfg: StudyConfig = DEFAULT, wide_form: bool = False) -> DataFrame:
+    """Per study day: people with core data, without, and in total (each person once per day).
+
+    Long form ``(day_index, category, n)`` by default; ``wide_form`` gives one row
+    per day with ``with_data``, ``without_data`` and ``total``.
+    """
     spark = covered.sparkSession
     per_day = covered.select(
         F.explode(F.sequence(F.lit(1), F.lit(cfg.study_days))).alias("day_index"), "dates_ps_idx"
@@ -109,10 +113,12 @@ def dropout_curve(covered: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
         F.count_if("has").alias("with_data"), F.count_if(~F.col("has")).alias("without_data"), F.count(F.lit(1)).alias("total")
     )
     days = spark.range(1, cfg.study_days + 1).select(F.col("id").cast("int").alias("day_index"))
-    wide = days.join(counts, "day_index", "left").select(
+    per_day_counts = days.join(counts, "day_index", "left").select(
         "day_index", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("with_data", "without_data", "total")]
     )
-    return wide.unpivot("day_index", ["with_data", "without_data", "total"], "category", "n")
+    if wide_form:
+        return per_day_counts
+    return per_day_counts.unpivot("day_index", ["with_data", "without_data", "total"], "category", "n")
 
 
 def latest_nicknames(participant: DataFrame) -> DataFrame:

@@ -170,14 +170,21 @@ def missing_days(calendar: DataFrame, sensed: DataFrame) -> DataFrame:
     return missing.select("user_id", F.col("day").alias("missing_date"), F.col("day_index").alias("day_position"))
 
 
-def daily_count_grid(counts: DataFrame) -> DataFrame:
+def daily_count_grid(counts: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Per account: every day of its observed range times every stream it used, zero-filled.
 
+    ``first_day`` / ``last_day`` (dates), when given, clip every account's range
+    and drop counts outside it.
+
     Counts are first gathered per (account, stream) into a day -> n map, which
     holds at most one entry per calendar day with data; the gapless days are
     then generated next to that map, so the grid itself is never shuffled or
     joined.
     """
+    if first_day is not None:
+        counts = counts.filter(F.col("day") >= F.lit(first_day))
+    if last_day is not None:
+        counts = counts.filter(F.col("day") <= F.lit(last_day))
     span = counts.groupBy("user_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
     per_stream = counts.groupBy("user_id", "stream").agg(
         F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day")

@@ -25,7 +25,7 @@ from sensecov.functions.timeconv import seconds_to_instant
 from sensecov.operators import conform, participants
 from sensecov.operators.branches import parse_envelope
 from sensecov.operators.quarantine import with_reasons
-from sensecov.operators.tables import BRANCHES, branches_of, dedupe_wifi_state, finish_table
+from sensecov.operators.tables import BRANCHES, dedupe_wifi_state, finish_table
 from sensecov.plans.reuse import spread
 from sensecov.session import prepare, shared_dir
 from sensecov.sources.exports import load_ema, truncate_history
@@ -351,8 +351,6 @@ def discharge_dates_table(spark: SparkSession, folder: str, store: str | None =
     return st.read("exports", "discharge_dates")
 
 
-__all__ = ["branches_of"]
-
 
 def ingest_raw_folder(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Ingest uploaded SQLite log files below ``root`` that are not yet ``ok`` in the store.

@@ -10,11 +10,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensecov.config import CORE_STREAMS, DEFAULT, StudyConfig
-from sensecov.operators import cohort, coverage, participants, report
-from sensecov.operators.branches import parse_envelope
+from sensecov.operators import coverage, participants, report
 from sensecov.operators.tables import sensor_table
 from sensecov.plans.reuse import reuse, spread
 from sensecov.session import prepare
@@ -153,13 +151,6 @@ class Study:
         return coverage.stream_records(self.env, streams)
 
 
-def parsed_envelope(study: Study) -> DataFrame:
-    return parse_envelope(study.env)
-
-
 def report_of(study: Study) -> DataFrame:
     """The report, reused by the cohort summaries that read it several times."""
     return reuse(study.report)
-
-
-__all__ = ["Study", "cohort", "F"]

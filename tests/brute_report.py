@@ -11,10 +11,6 @@ import brute
 NTZ_EPOCH = datetime(1970, 1, 1)
 
 
-def ntz_micros(t):
-    return None if t is None else int((t - NTZ_EPOCH).total_seconds()) * 1_000_000 + t.microsecond - (t.microsecond if False else 0)
-
-
 def _ntz(t):
     if t is None:
         return None
