@@ -289,7 +289,8 @@ def _normalise_os(spark: SparkSession, folder: str, os: str, store: str | None)
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
     env = log_envelope(inp, os)
-    tables = sorted({b.table for b in BRANCHES if b.os == os})
+    # Every table an OS feeds; DEVICE_INFO gets a row per Android file even without a branch.
+    tables = sorted({b.table for b in BRANCHES if b.os == os} | {"DEVICE_INFO"})
     batch = st.next_batch_id()
     ingest_batch(st, env, batch, tables=tables)
     return batch_table_counts(st, batch, tables).filter(F.col("rows") > 0)

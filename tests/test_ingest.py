@@ -99,3 +99,18 @@ def test_quarantine_reasons_cover_dropped_rows(spark, odd):
     reasons = Counter(r.reason for r in q.collect())
     assert set(reasons) <= {"null_payload", "bad_utf8", "malformed", "no_account", "no_time"}
     assert reasons["null_payload"] > 0 and reasons["bad_utf8"] > 0 and reasons["malformed"] > 0
+
+
+@pytest.mark.parametrize("os_name", ["ios", "android"])
+def test_normalise_counts_match_normalisers(spark, small, os_name):
+    from sensecov.operators.tables import BY_NAME
+    from sensecov.plans import queries as Q
+
+    job = I.normalise_ios_events if os_name == "ios" else I.normalise_android_events
+    got = {r.table: r.rows for r in job(spark, small, store=scratch()).collect()}
+    expected = {}
+    for name in dir(Q):
+        if name.startswith(f"{os_name}_") and callable(getattr(Q, name)):
+            table = "DEVICE_INFO" if name.endswith("device_info") else BY_NAME[name].table
+            expected[table] = expected.get(table, 0) + getattr(Q, name)(spark, small).count()
+    assert got == {t: n for t, n in expected.items() if n > 0}
