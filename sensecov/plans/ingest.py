@@ -330,7 +330,7 @@ def load_ema_table(spark: SparkSession, folder: str, store: str | None = None) -
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
     st.write_snapshot(load_ema([inp.ema_wave1, inp.ema_wave2]), "exports", "ema")
-    return st.read("exports", "ema")
+    return st.read_snapshot("exports", "ema")
 
 
 def load_coaching_exports(spark: SparkSession, folder: str, store: str | None = None, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -340,7 +340,7 @@ def load_coaching_exports(spark: SparkSession, folder: str, store: str | None =
     st.write_snapshot(inp.participant, "exports", "participant")
     st.write_snapshot(truncate_history(inp.participant_variable, cfg), "exports", "participant_variable")
     st.write_snapshot(inp.dialog_message, "exports", "dialog_message")
-    variables = st.read("exports", "participant_variable")
+    variables = st.read_snapshot("exports", "participant_variable")
     st.write_snapshot(participants.discharge_dates(variables), "exports", "discharge_dates")
     return variables
 
@@ -349,7 +349,7 @@ def discharge_dates_table(spark: SparkSession, folder: str, store: str | None =
     """Write the discharge-dates table and return it."""
     st = new_store(spark, store)
     st.write_snapshot(participants.discharge_dates(StudyInputs(spark, folder).participant_variable), "exports", "discharge_dates")
-    return st.read("exports", "discharge_dates")
+    return st.read_snapshot("exports", "discharge_dates")
 
 
 

@@ -27,8 +27,8 @@ def report_from_store(store: StudyStore, cfg: StudyConfig = DEFAULT) -> Study:
         None,
         cfg,
         days=days,
-        ema=store.read("exports", "ema"),
-        participant=store.read("exports", "participant"),
+        ema=store.read_snapshot("exports", "ema"),
+        participant=store.read_snapshot("exports", "participant"),
     )
 
 
@@ -48,6 +48,6 @@ def refresh_participant_report(
     st.write_snapshot(inp.participant, "exports", "participant")
     study = report_from_store(st, cfg)
     st.write_snapshot(study.windows, "overview")
-    study.windows = st.read("overview")
+    study.windows = st.read_snapshot("overview")
     st.write_snapshot(study.report, "report")
-    return st.read("report")
+    return st.read_snapshot("report")

@@ -178,13 +178,14 @@ def load_sqlite_logs(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
     The file rows are written once (partitioned by OS) and the three tables are
     derived from that copy, so every uploaded file is opened a single time.
-    Returns the file statuses.
+    Tables already present in ``folder`` are never replaced: the job fails
+    instead. Returns the file statuses.
     """
     folder = folder.rstrip("/")
     staged = f"{folder}/_file_rows"
-    read_sqlite_files(spark, root).write.mode("overwrite").partitionBy("os").parquet(staged)
+    read_sqlite_files(spark, root).write.mode("errorifexists").partitionBy("os").parquet(staged)
     rows = spark.read.parquet(staged)
-    ios_log_of(rows).write.mode("overwrite").parquet(f"{folder}/ios_log.parquet")
-    android_log_of(rows).write.mode("overwrite").parquet(f"{folder}/android_log.parquet")
-    file_statuses(rows).write.mode("overwrite").parquet(f"{folder}/file_status.parquet")
+    ios_log_of(rows).write.mode("errorifexists").parquet(f"{folder}/ios_log.parquet")
+    android_log_of(rows).write.mode("errorifexists").parquet(f"{folder}/android_log.parquet")
+    file_statuses(rows).write.mode("errorifexists").parquet(f"{folder}/file_status.parquet")
     return spark.read.parquet(f"{folder}/file_status.parquet")

@@ -5,17 +5,22 @@ Layout under the store root::
     tables/<TABLE>/batch_id=<n>/...   sensor tables, appended one batch at a time
     quarantine/batch_id=<n>/...        rejected log rows with a reason
     ledger/batch_id=<n>/...            one row per ingested log file
-    exports/<name>/...                 survey and coaching snapshots (replaced on load)
+    exports/<name>/v=<version>/...     survey and coaching snapshots; the newest version is current
     staging/batch_id=<n>/...           routed log rows of a batch, read once per table
 
 Appends are exactly-once for a single writer: a batch number is derived from
 the ledger, every write of a batch overwrites only that batch's partition, and
 the ledger is written last. A crashed batch is redone under the same number
-and replaces its partial output.
+and replaces its own partial output. Snapshots are never overwritten in
+place: each load writes a new version folder and readers take the newest
+complete one.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -52,9 +57,34 @@ class StudyStore:
             .parquet(self.path(*parts))
         )
 
-    def write_snapshot(self, df: DataFrame, *parts: str) -> None:
-        """Replace a whole table (exports are snapshots, never appended)."""
-        df.write.mode("overwrite").parquet(self.path(*parts))
+    def _versions(self, *parts: str) -> list[str]:
+        jvm = self.spark._jvm
+        base = jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+        fs = base.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(base):
+            return []
+        names = []
+        for status in fs.listStatus(base):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                names.append(name)
+        return sorted(names)
+
+    def write_snapshot(self, df: DataFrame, *parts: str) -> str:
+        """Write a new version of a snapshot table (exports are replaced, never appended).
+
+        Versions sort by write time; the previous version stays on disk until
+        an operator prunes it.
+        """
+        version = f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = self.path(*parts, version)
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def read_snapshot(self, *parts: str) -> DataFrame | None:
+        """The newest complete version of a snapshot table, or None."""
+        found = self._versions(*parts)
+        return self.spark.read.parquet(self.path(*parts, found[-1])) if found else None
 
     def ledger(self) -> DataFrame | None:
         return self.read("ledger")
