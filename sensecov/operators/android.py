@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensecov.config import DEFAULT
 from sensecov.functions import payloads as P
-from sensecov.functions.timeconv import millis_to_instant, seconds_to_instant
+from sensecov.functions.timeconv import millis_to_instant
 from sensecov.operators.branches import Branch, one_row
 from sensecov.operators.ios import code_label
 
@@ -43,11 +43,11 @@ LOCATION_EXTRAS = (
 
 
 def _account(c):
-    return P.android_account(c["source_file"])
+    return c["file_account"]
 
 
 def _ts(c):
-    return seconds_to_instant(c["epoch_s"])
+    return c["env_ts"]
 
 
 def _json_row(c, **cols: Column) -> Column:

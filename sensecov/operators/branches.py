@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensecov.functions import payloads as P
+from sensecov.functions.timeconv import seconds_to_instant
 
 
 _EXPRESSIONS: dict = {}
@@ -76,7 +77,9 @@ ANDROID_JSON_IDS = (171, 2, 91, 9, 10, 202, 136, 22, 301)
 
 
 def parse_envelope(env: DataFrame) -> DataFrame:
-    """Add ``text`` (UTF-8 payload) and ``obj`` (its JSON object, if any) to envelope rows.
+    """Add ``text`` (UTF-8 payload), ``obj`` (its JSON object, if any), ``env_ts`` (the
+    envelope instant), ``file_account`` (Android account from the file name) and
+    ``pay_ts`` (the payload's own ``timestamp`` as an instant) to envelope rows.
 
     iOS JSON payloads cut short are repaired row by row; Android payloads are
     not repaired. Each payload is decoded and parsed once.
@@ -91,7 +94,14 @@ def parse_envelope(env: DataFrame) -> DataFrame:
             (F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_JSON_IDS)), P.json_object(F.col("text"))
         ),
     )
-    return parsed.withColumn("obj", obj)
+    parsed = parsed.withColumn("obj", obj)
+    # Per-row values several normalisers share, computed once per row.
+    env_ts = cached_expr("env_ts", lambda: seconds_to_instant(F.col("epoch_s")))
+    file_account = cached_expr(
+        "file_account", lambda: F.when(F.col("os") == "android", P.android_account(F.col("source_file")))
+    )
+    pay_ts = cached_expr("pay_ts", lambda: seconds_to_instant(P.num(F.col("obj")["timestamp"])))
+    return parsed.withColumn("env_ts", env_ts).withColumn("file_account", file_account).withColumn("pay_ts", pay_ts)
 
 
 def branch_frame(parsed: DataFrame, branch: Branch) -> DataFrame:

@@ -36,11 +36,11 @@ def code_label(value: Column, labels: dict[int, str]) -> Column:
 
 
 def _envelope_ts(c):
-    return seconds_to_instant(c["epoch_s"])
+    return c["env_ts"]
 
 
 def _payload_ts(c):
-    return seconds_to_instant(P.num(c["obj"]["timestamp"]))
+    return c["pay_ts"]
 
 
 def _json_row(c, ts: Column, **cols: Column) -> Column:

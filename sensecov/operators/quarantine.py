@@ -57,7 +57,7 @@ def _dropped_by_design(c: dict[str, Column]) -> Column:
 
 
 def _account(c: dict[str, Column]) -> Column:
-    return F.when(c["os"] == "ios", c["user_id"]).otherwise(P.android_account(c["source_file"]))
+    return F.when(c["os"] == "ios", c["user_id"]).otherwise(c["file_account"])
 
 
 def yields_rows(c: dict[str, Column], branches: list[Branch] = BRANCHES) -> Column:
