@@ -39,3 +39,18 @@ def test_event_filters_reach_the_scan(spark, small):
     assert re.search(r"PushedFilters: \[[^\]]*event_id", plan)
     # device_id is not needed for locations, so the scan reads user_id right after the payload.
     assert "ReadSchema: struct<source_file:string,rowid:bigint,event_time:double,event_id:int,event_data:binary,user_id" in plan
+
+
+def test_each_table_reads_only_its_staged_column(spark, small):
+    import tempfile
+
+    from sensecov.plans import ingest as I
+    from sensecov.sources.raw import StudyInputs
+
+    store = I.new_store(spark, tempfile.mkdtemp(prefix="sensecov-store-"))
+    env = I.log_envelope(StudyInputs(spark, small))
+    I.ingest_batch(store, env, 0, tables=["LOCATION"])
+    staged = spark.read.parquet(store.path("staging"))
+    plan = plan_of(I.staged_branch(staged, "ios_location"))
+    schema = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
+    assert "ios_location" in schema and "android_location" not in schema and "ios_bluetooth" not in schema
