@@ -53,7 +53,7 @@ def _flagged(rows: DataFrame, max_filter_mb: int) -> DataFrame:
 
     def is_set(bit: Column) -> Column:
         byte = F.conv(F.hex(F.substring(F.col("bitmap"), F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        return F.shiftright(byte.cast("bigint"), 0).bitwiseAND(F.pow(F.lit(2), bit.bitwiseAND(7)).cast("bigint")) != 0
+        return F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1
 
     every = is_set(bits[0])
     for bit in bits[1:]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensecov.llm.exact_dedup import mark_exact_copies
 from sensecov.llm.mixing import copy_counts
 from sensecov.llm.shared import read_table
+from sensecov.llm.simhash import near_duplicates
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,3 +18,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document enters a mix of sources weighted 5, 2, 1 in turn."""
     return copy_counts(read_table(spark, folder, "documents"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint and near-duplicate group of each document."""
+    return near_duplicates(read_table(spark, folder, "documents"))
