@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sensecov.llm.bpe import encode_documents, little_endian_bytes
 from sensecov.llm.exact_dedup import mark_exact_copies
 from sensecov.llm.mixing import copy_counts
+from sensecov.llm.quality import judge_documents
 from sensecov.llm.shared import read_table
 from sensecov.llm.simhash import near_duplicates
 
@@ -23,3 +26,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of each document."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, distances from the language and the verdict of the quality rules for each document."""
+    return judge_documents(read_table(spark, folder, "documents"))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of each document, with digests of its ids and of the text they decode to."""
+    encoded = encode_documents(read_table(spark, folder, "documents"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(little_endian_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
