@@ -12,20 +12,26 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 # Words whose encoding a Python worker remembers.
 REMEMBERED_WORDS = 1 << 18
 
+# Texts whose ids are held at a time.
+ROWS_AT_ONCE = 64
+
 
 def _byte_letters() -> dict[str, int]:
     """The byte that each printable letter of a byte-level vocabulary stands for.
@@ -133,48 +139,28 @@ def _tokenizer(definition: str) -> WordTokenizer:
     return WordTokenizer(json.loads(definition))
 
 
-class TextTokenizer:
-    """Columns of token ids and of decoded texts, for one tokenizer file.
-
-    The file is read where the job is built, from ``tokenizer_dir`` or else from
-    the folder that the variable TOKENIZER_DIR names, and sent to each executor once.
-    """
-
-    def __init__(self, spark: SparkSession, tokenizer_dir: str | None = None):
-        with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
-            self.definition = spark.sparkContext.broadcast(file.read())
-
-    def encode(self, text: Column) -> Column:
-        """Array of token ids; a null text is encoded as the empty one."""
-        definition = self.definition
-
-        @F.pandas_udf("array<int>")
-        def encoded(texts: pd.Series) -> pd.Series:
-            encode = _tokenizer(definition.value).encode
-            return pd.Series([np.array(encode(t or ""), np.int32) for t in texts], dtype=object)
-
-        return encoded(text.cast("string"))
-
-    def decode(self, ids: Column) -> Column:
-        """The text that an array of ids decodes to; null ids give the empty text."""
-        definition = self.definition
-
-        @F.pandas_udf("string")
-        def decoded(arrays: pd.Series) -> pd.Series:
-            decode = _tokenizer(definition.value).decode
-            return pd.Series([decode([] if a is None else a.tolist()) for a in arrays], dtype=object)
-
-        return decoded(ids)
-
-
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, ids (array of token ids) and decoded (the text that they decode to).
 
-    Null texts count as empty; they have no ids. Other columns are ignored.
+    Null texts count as empty; they have no ids. Other columns are ignored. The
+    tokenizer file is read where the job is built, from ``tokenizer_dir`` or else
+    from the folder that the variable TOKENIZER_DIR names, and sent to each executor once.
     """
-    tokenizer = TextTokenizer(docs.sparkSession, tokenizer_dir)
-    encoded = docs.select(F.col(id_col), tokenizer.encode(F.col(text_col)).alias("ids"))
-    return encoded.withColumn("decoded", tokenizer.decode(F.col("ids")))
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(definition.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                ids = [tokenizer.encode(text.as_py() or "") for text in part.column(1)]
+                decoded = pa.array(map(tokenizer.decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32())), decoded], [id_col, "ids", "decoded"])
+
+    rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
+    schema = StructType([rows.schema[0], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    return rows.mapInArrow(encoded, schema)
 
 
 def little_endian_bytes(ids: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sensecov.llm.bpe import encode_documents, little_endian_bytes
 from sensecov.llm.exact_dedup import mark_exact_copies
+from sensecov.llm.main_text import main_texts
 from sensecov.llm.mixing import copy_counts
 from sensecov.llm.quality import judge_documents
 from sensecov.llm.shared import read_table
@@ -42,3 +43,8 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(little_endian_bytes(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
