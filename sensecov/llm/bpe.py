@@ -14,21 +14,24 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, StructType
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words whose encoding a Python worker remembers.
+# Words whose encoding a Python worker remembers, and as many pairs of tokens.
 REMEMBERED_WORDS = 1 << 18
 
+# Control characters that Python's split takes for white space and tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 # Texts whose ids are held at a time.
 ROWS_AT_ONCE = 64
 
@@ -71,8 +74,15 @@ class WordTokenizer:
             self.tokens.add_word(symbols, (number, len(symbols)))
         self.tokens.make_automaton()
         self.fits = lru_cache(REMEMBERED_WORDS)(self._stay_apart)
+        self.encode_piece = lru_cache(REMEMBERED_WORDS)(self._encode_piece)
         self.encode_word = lru_cache(REMEMBERED_WORDS)(self._encode_word)
 
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        """Ids of what stands between white space: letters, digits and other signs are encoded apart."""
+        if word.isalpha():
+            return self.encode_piece(word)
+        return tuple(chain.from_iterable(map(self.encode_piece, self.pieces.findall(word))))
+
     def _symbols(self, token: str, letters: dict[str, int]) -> str:
         """A token as one character per byte; the last byte of a word counts from 256 on."""
         body = token.removesuffix(self.word_end)
@@ -101,14 +111,15 @@ class WordTokenizer:
                 before, right = right_rank + 1, in_right[0]
         return False
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        symbols = word.encode("utf-8").decode("latin-1")
+    def _encode_piece(self, piece: str) -> tuple[int, ...]:
+        symbols = piece.encode("utf-8").decode("latin-1")
         symbols = symbols[:-1] + chr(ord(symbols[-1]) + 256)
         last: list[tuple[int, int] | None] = [None] * len(symbols)
-        for end, (token, length) in self.tokens.iter(symbols):
-            start = end - length
-            if last[end] is None and (start < 0 or last[start] is not None and self.fits(last[start][0], token)):
-                last[end] = token, length
+        for end, match in self.tokens.iter(symbols):
+            if not last[end]:
+                start = end - match[1]
+                if start < 0 or last[start] and self.fits(last[start][0], match[0]):
+                    last[end] = match
         found, end = [], len(symbols) - 1
         while end >= 0:
             token, length = last[end]
@@ -125,7 +136,7 @@ class WordTokenizer:
             else:
                 # One sigma for all places in a word, as letters are lowered one by one.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                for found in map(self.encode_word, self.pieces.findall(plain)):
+                for found in map(self.encode_word, plain.split() if not any(c in plain for c in SEPARATORS) else [plain]):
                     ids += found
         return ids
 
@@ -140,7 +151,10 @@ def _tokenizer(definition: str) -> WordTokenizer:
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: id, ids (array of token ids) and decoded (the text that they decode to).
+    """One row per input row: id, ids (array of token ids), packed and decoded.
+
+    ``packed`` holds the ids as little-endian 32-bit numbers, as token files store
+    them; ``decoded`` is the text that the ids decode to.
 
     Null texts count as empty; they have no ids. Other columns are ignored. The
     tokenizer file is read where the job is built, from ``tokenizer_dir`` or else
@@ -155,19 +169,11 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 ids = [tokenizer.encode(text.as_py() or "") for text in part.column(1)]
+                packed = pa.array([np.array(found, "<u4").tobytes() for found in ids], pa.binary())
                 decoded = pa.array(map(tokenizer.decode, ids), pa.string())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32())), decoded], [id_col, "ids", "decoded"])
+                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), packed, decoded]
+                yield pa.RecordBatch.from_arrays(columns, [id_col, "ids", "packed", "decoded"])
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
-    schema = StructType([rows.schema[0], StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    schema = StructType([rows.schema[0]]).add("ids", ArrayType(IntegerType())).add("packed", BinaryType()).add("decoded", StringType())
     return rows.mapInArrow(encoded, schema)
-
-
-def little_endian_bytes(ids: Column) -> Column:
-    """An array of ids as one binary value: 32-bit little-endian numbers."""
-
-    @F.pandas_udf("binary")
-    def packed(arrays: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(a, "<u4").tobytes() for a in arrays], dtype=object)
-
-    return packed(ids)

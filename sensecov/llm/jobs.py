@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensecov.llm.bpe import encode_documents, little_endian_bytes
+from sensecov.llm.bpe import encode_documents
 from sensecov.llm.exact_dedup import mark_exact_copies
 from sensecov.llm.main_text import main_texts
 from sensecov.llm.mixing import copy_counts
@@ -40,7 +40,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(little_endian_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
 

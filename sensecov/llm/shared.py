@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,11 @@ def broadcast_if_small(table: DataFrame, row_bytes: Column) -> DataFrame:
     """
     total = table.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(table) if total <= BROADCAST_BYTES else table
+
+
+def written(table: DataFrame) -> DataFrame:
+    """The table stored as Parquet in a new folder of the shared checkpoint folder, and read from there."""
+    spark = table.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return spark.read.parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensecov.llm.components import components
-from sensecov.llm.shared import settled
+from sensecov.llm.shared import broadcast_if_small, settled
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -198,4 +198,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     found = near_duplicates(docs, id_col, text_col)
     gone = settled(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id")).distinct())
+    gone = broadcast_if_small(gone, F.octet_length(F.col("gone_id").cast("string")) + 16)
     return docs.join(gone, docs[id_col] == gone["gone_id"], "left_anti")
