@@ -85,10 +85,16 @@ def _histograms(rows: DataFrame) -> DataFrame:
     ).drop("common", "found", "kinds")
 
 
-def _features(docs: DataFrame, id_col: str, text_col: str, lang_col: str, carried: list[str]) -> DataFrame:
-    """What the rules look at, for each row, beside the carried columns."""
+def _case(text_col: str, lang_col: str) -> list[Column]:
+    """Two hashes of all that a verdict depends on."""
+    parts = F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.col(lang_col).cast("string")
+    return [F.xxhash64(*parts), F.hash(*parts)]
+
+
+def _features(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> DataFrame:
+    """What the rules look at, for each row."""
     rows = docs.select(
-        F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in carried]).alias("row"),
+        F.array(*_case(text_col, lang_col)).alias("case"),
         F.col(id_col).alias("id"),
         F.col(lang_col).cast("string").alias("lang"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
@@ -138,10 +144,8 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
-def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str, carried: list[str], limits: QualityLimits) -> DataFrame:
-    features = _features(docs, id_col, text_col, lang_col, carried)
-    if not carried:  # a few numbers for each row, cheaper to keep than to count again
-        features = settled(features)
+def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str, limits: QualityLimits) -> DataFrame:
+    features = settled(_features(docs, id_col, text_col, lang_col))  # a few numbers for each row
     references = settled(language_references(features, limits.least_base_words))
     references = broadcast_if_small(references, F.coalesce(F.octet_length("lang"), F.lit(0)) + 512)
     rows = features.alias("d").join(references.alias("r"), F.col("d.lang").eqNullSafe(F.col("r.lang")), "left")
@@ -169,7 +173,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null texts count as empty and fail. Repeated rows are judged alike. Other
     columns are ignored.
     """
-    judged = _judged(docs, id_col, text_col, lang_col, [], limits)
+    judged = _judged(docs, id_col, text_col, lang_col, limits)
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "word_distance", "character_distance", "kept"
     )
@@ -177,5 +181,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", limits: QualityLimits = QualityLimits()) -> DataFrame:
     """The rows that pass every rule, all columns as they were."""
-    kept = _judged(docs, id_col, text_col, lang_col, docs.columns, limits).where("kept")
-    return kept.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])
+    failed = _judged(docs, id_col, text_col, lang_col, limits).where(~F.col("kept"))
+    failed = settled(failed.select(F.col("case").alias("failed_case")).distinct())
+    failed = broadcast_if_small(failed, F.lit(48))
+    return docs.join(failed, F.array(*_case(text_col, lang_col)) == F.col("failed_case"), "left_anti")
