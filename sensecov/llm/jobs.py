@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from sensecov.llm.bpe import encode_documents
 from sensecov.llm.exact_dedup import mark_exact_copies
+from sensecov.llm.line_dedup import repeated_runs
 from sensecov.llm.main_text import main_texts
 from sensecov.llm.mixing import copy_counts
+from sensecov.llm.paragraph_dedup import repeated_paragraphs
 from sensecov.llm.quality import judge_documents
 from sensecov.llm.shared import read_table
 from sensecov.llm.simhash import near_duplicates
+from sensecov.llm.surrogates import replace_personal_data
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +51,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return main_texts(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def repeated_line_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines to delete from documents because their run occurs earlier in the corpus."""
+    return repeated_runs(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Paragraphs to remove because a similar one stands earlier in the corpus."""
+    return repeated_paragraphs(read_table(spark, folder, "documents"))
+
+
+def personal_data_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """Documents with personal data replaced; give a ``key`` of your own to keep the replacements secret."""
+    return replace_personal_data(read_table(spark, folder, "documents"), key)
