@@ -32,5 +32,6 @@ def components(links: DataFrame) -> DataFrame:
         edges = settled(small.distinct())
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if now == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            found = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
+            return found.union(edges.select("v", "v").distinct())
         before = now
