@@ -36,11 +36,11 @@ def json_object(text: Column) -> Column:
 
     Values are text: strings unquoted, numbers and nested values as JSON text,
     JSON null as null. Scalars, lists, truncated text and trailing junk give null:
-    the text is parsed inside brackets, so the parser must meet the closing
-    bracket right after the object.
+    the text is parsed as the first of two list elements, so a bracket that
+    closes the list early loses the second one.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
-    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<map<string,string>>", STRICT_JSON)
+    return F.when(F.size(wrapped) == 2, F.get(wrapped, 0))
 
 
 def repaired_object(text: Column) -> Column:
@@ -77,8 +77,8 @@ def repair_outcome(text: Column) -> Column:
 
 def is_json_scalar(text: Column) -> Column:
     """True when the text is one bare JSON scalar (string, number, boolean or null)."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.coalesce((F.size(parsed) == 1) & ~F.ltrim(text).startswith("{") & ~F.ltrim(text).startswith("["), F.lit(False))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(parsed) == 2) & ~F.ltrim(text).startswith("{") & ~F.ltrim(text).startswith("["), F.lit(False))
 
 
 def json_scalar_text(text: Column) -> Column:
@@ -107,8 +107,8 @@ def element_object(element: Column) -> Column:
 
 
 # Literal lists: quoted strings (single or double quotes, backslash escapes) or
-# runs of other characters.
-_LITERAL_TOKEN = r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+)"""
+# runs of other characters. Possessive, so that long strings need no stack.
+_LITERAL_TOKEN = r"""('[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^'"]++)"""
 
 
 def _literal_token_to_json(tok: Column) -> Column:
@@ -116,7 +116,8 @@ def _literal_token_to_json(tok: Column) -> Column:
     inner = F.substring(tok, F.lit(2), F.length(tok) - 2)
     inner = F.replace(inner, F.lit("\\'"), F.lit("'"))
     inner = F.replace(inner, F.lit('"'), F.lit('\\"'))
-    inner = F.replace(inner, F.lit("\\x"), F.lit("\\u00"))
+    # An x behind an escaped backslash is just a letter.
+    inner = F.regexp_replace(inner, r"(?<!\\)((?:\\\\)*+)\\x", r"$1\\u00")
     as_json_string = F.concat(F.lit('"'), inner, F.lit('"'))
     bare = F.regexp_replace(tok, r"\bNone\b", "null")
     bare = F.regexp_replace(bare, r"\bTrue\b", "true")
@@ -167,7 +168,7 @@ def as_rounded(text: Column, type_name: str) -> Column:
 
 def as_flag(text: Column) -> Column:
     """A number as boolean: true unless 0; null when absent or not numeric."""
-    value = num(text)
+    value = F.when(text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"), num(text))
     return F.when(value.isNotNull(), value != 0)
 
 

@@ -44,13 +44,14 @@ def declared(table: str) -> list[tuple[str, str, bool, int | None]]:
     return [ACCOUNT, *SCHEMAS[table]]
 
 
-def conform_table(df: DataFrame, table: str) -> DataFrame:
+def conform_table(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     """Fit ``df`` to the declared schema of ``table``; adds ``reject_reason`` (null when accepted).
 
     Columns match regardless of case; absent columns become null; values are
     cast with ``try_cast``. Reasons, first applicable: ``null:<col>`` for a
     NOT NULL column, ``cast:<col>`` when a value does not fit its type,
-    ``length:<col>`` for text over its limit. Extra columns are dropped.
+    ``length:<col>`` for text over its limit. Extra columns are dropped. With
+    ``strict`` off, long texts and rows without an account are accepted.
     """
     by_lower = {c.lower(): c for c in df.columns}
     cols, reasons = [], []
@@ -60,10 +61,10 @@ def conform_table(df: DataFrame, table: str) -> DataFrame:
         src = F.col(by_lower[name]) if name in by_lower else F.lit(None)
         cast = src.try_cast(type_name) if not type_name.startswith("map") else src
         cols.append(cast.alias(name))
-        if not nullable:
+        if not nullable and (strict or name != ACCOUNT[0]):
             reasons.append(F.when(cast.isNull(), F.lit(f"null:{name}")))
         reasons.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f"cast:{name}")))
-        if max_len is not None:
+        if strict and max_len is not None:
             reasons.append(F.when(F.length(cast) > max_len, F.lit(f"length:{name}")))
     return df.select(*cols, F.coalesce(*reasons).alias("reject_reason"))
 

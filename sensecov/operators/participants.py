@@ -15,7 +15,7 @@ from sensecov.config import DEFAULT, StudyConfig
 from sensecov.operators.coverage import day_runs
 
 DISCHARGE_VARIABLE = "$endOfRehaDay"
-_DAY_MONTH_YEAR = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+_DAY_MONTH_YEAR = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})\z"
 
 
 def strip_object_id(col) -> F.Column:

@@ -47,7 +47,7 @@ def _format_ok(c: dict[str, Column]) -> Column:
 
 
 def _dropped_by_design(c: dict[str, Column]) -> Column:
-    health_other = _is(c, "ios", 22) & (c["obj"]["sample_type"] != F.lit(ios.STEP_SAMPLE_TYPE))
+    health_other = _is(c, "ios", 22) & c["obj"].isNotNull() & ~c["obj"]["sample_type"].eqNullSafe(F.lit(ios.STEP_SAMPLE_TYPE))
     empty_list = (
         (_is(c, "android", 22) & (F.size(_arr(c, "android_app_usage")) == 0))
         | (_is(c, "android", 211) & (F.size(_arr(c, "android_sms")) == 0))

@@ -159,9 +159,13 @@ def ingest_batch(
     tables: list[str] | None = None,
     history: DataFrame | None = None,
     failed_files: DataFrame | None = None,
+    only_pending: bool = True,
 ) -> DataFrame:
     """Ingest the files of ``env`` not yet done; returns this batch's ledger rows.
 
+    With ``only_pending`` off, every row is ingested: for callers that get each
+    row once, while the rows of one log file may come in several batches.
+
     Writes, in order: staged rows, each chosen sensor table, the quarantine,
     then the ledger. Rerunning a batch number overwrites that batch only.
     ``failed_files`` (ledger rows of files that could not be read) are added
@@ -169,7 +173,7 @@ def ingest_batch(
     """
     spark = store.spark
     tables = list(ALL_TABLES) if tables is None else tables
-    done = done_files(store, history, before_batch=batch_id)
+    done = done_files(store, history, before_batch=batch_id) if only_pending else None
     if done is None:
         # Nothing ingested before: every file is pending, no join needed.
         nothing = env.select("source_file").isEmpty()
@@ -192,7 +196,7 @@ def ingest_batch(
             "source_file", "rowid", "os", "event_id", F.lit(None).cast("string").alias("table"), F.col("reject_reason").alias("reason")
         )
     ]
-    checked_tables = {t: conform.conform_table(finish_table(t, branch_rows, staged), t) for t in tables}
+    checked_tables = {t: conform.conform_table(finish_table(t, branch_rows, staged), t, strict=False) for t in tables}
 
     def write_table(table: str) -> None:
         accepted, _ = conform.split_conformed(checked_tables[table])

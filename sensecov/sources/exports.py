@@ -31,7 +31,7 @@ EMA_COLUMNS = (
     "sleep_quality",
     "note",
 )
-_DATESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_DATESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def local_datestamp(text) -> F.Column:

@@ -23,7 +23,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class StudyStore:
@@ -39,23 +38,18 @@ class StudyStore:
 
     def read(self, *parts: str) -> DataFrame | None:
         """A stored table, or None when it was never written."""
-        try:
-            return self.spark.read.parquet(self.path(*parts))
-        except AnalysisException:
-            return None
+        return self.spark.read.parquet(self.path(*parts)) if self._exists(*parts) else None
+
+    def _exists(self, *parts: str) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(*parts))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
     def read_table(self, table: str) -> DataFrame | None:
         return self.read("tables", table)
 
     def write_batch(self, df: DataFrame, batch_id: int, *parts: str) -> None:
-        """Write ``df`` as partition ``batch_id`` of a table, replacing only that partition."""
-        (
-            df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(*parts))
-        )
+        """Write ``df`` as partition ``batch_id`` of a table, replacing only that partition, also by no rows."""
+        df.write.mode("overwrite").parquet(self.path(*parts, f"batch_id={batch_id}"))
 
     def _versions(self, *parts: str) -> list[str]:
         jvm = self.spark._jvm

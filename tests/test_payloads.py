@@ -117,3 +117,15 @@ def test_second_survey_row_starts_the_window(spark):
     harm = spark.createDataFrame([("C1", "MC_0001", "u1", True), ("C2", "MC_0002", "u2", True)], "part_code string, part_code_harm string, user_id string, is_participant boolean")
     got = {r.user_id: (r.start_date, r.end_date) for r in participants.study_windows(harm, surveys).collect()}
     assert got == {"u1": (dt.date(2024, 1, 1), dt.date(2024, 1, 28)), "u2": (None, None)}
+
+
+def test_odd_payload_texts(spark):
+    # Deliberately damaged and oversized texts, made up for the test.
+    long = "x" * 100_000
+    rows = [('{"a":1}]',), ('{"a":1}',), ("[{'a': '" + long + "'}]",), ("[{'a': 'C:\\\\xfoo'}]",)]
+    df = spark.createDataFrame(rows, "t string")
+    got = df.select(P.json_object(F.col("t")).alias("o"), P.literal_list(F.col("t")).alias("l")).collect()
+    assert got[0].o is None and got[1].o == {"a": "1"}
+    assert got[2].l == [{"a": long}] and got[3].l == [{"a": "C:\\xfoo"}]
+    flags = spark.createDataFrame([("NaN",), ("1d",), ("0",), ("2.5",)], "t string").select(P.as_flag(F.col("t")).alias("f")).collect()
+    assert [r.f for r in flags] == [None, None, False, True]
