@@ -43,6 +43,34 @@ def json_object(text: Column) -> Column:
     return F.when(F.size(wrapped) == 2, F.get(wrapped, 0))
 
 
+# Spark's JSON reader renders numbers anew and takes quotes off strings, so marks keep
+# what it would lose. Both are code points that Unicode reserves for internal use.
+_NUMBER_MARK = "\ufdd0"
+_STRING_MARK = "\ufdd1"
+# The text before a JSON number (whole strings and other characters), then the number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+(?:[,}\]]|\z))"
+)
+
+
+def marked(text: Column) -> Column:
+    """JSON text whose numbers, and strings starting with a bracket, carry a mark; see :func:`unmarked`."""
+    numbers = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    braces = F.replace(numbers, F.lit('"{'), F.lit(f'"{_STRING_MARK}{{'))
+    return F.replace(braces, F.lit('"['), F.lit(f'"{_STRING_MARK}['))
+
+
+def unmarked(obj: Column) -> Column:
+    """A map parsed from marked text, with every number as it was written."""
+
+    def plain(text: Column) -> Column:
+        text = F.replace(text, F.lit(_STRING_MARK), F.lit(""))
+        return F.when(text.contains(_NUMBER_MARK), F.regexp_replace(text, f'"?{_NUMBER_MARK}([^",}}\\]]*+)"?', "$1")).otherwise(text)
+
+    return F.transform_keys(F.transform_values(obj, lambda k, v: plain(v)), lambda k, v: plain(k))
+
+
 def repaired_object(text: Column) -> Column:
     """Like :func:`json_object`, but a text cut short is closed with ``}`` or ``"}``.
 
@@ -82,9 +110,10 @@ def is_json_scalar(text: Column) -> Column:
 
 
 def json_scalar_text(text: Column) -> Column:
-    """Text of a bare JSON scalar: strings unquoted, numbers as JSON text, null for JSON null."""
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    return F.get(parsed, 0)
+    """Text of a bare JSON scalar: strings unquoted, numbers as written, null for JSON null."""
+    parsed = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON), 0)
+    bare = F.regexp_extract(text, r"^[ \t\r\n]*(-?[0-9][0-9.eE+-]*)[ \t\r\n]*\z", 1)
+    return F.when(parsed.isNotNull() & (bare != ""), bare).otherwise(parsed)
 
 
 def json_number(text: Column) -> Column:
@@ -96,14 +125,17 @@ def json_number(text: Column) -> Column:
 
 
 def first_value_list(obj: Column) -> Column:
-    """Elements, as JSON texts, of the list under an object's first key; null if not a list."""
+    """Elements, as marked JSON texts, of the list under the first key of an object parsed from marked text.
+
+    Null if that value is not a list; a string that looks like one is not.
+    """
     first = F.get(F.map_values(obj), 0)
-    return F.when(first.rlike(_STARTS_LIST), F.from_json(first, "array<string>", STRICT_JSON))
+    return F.when(first.startswith("["), F.from_json(first, "array<string>", STRICT_JSON))
 
 
 def element_object(element: Column) -> Column:
-    """A list element as ``map<string,string>`` when it is an object, else null."""
-    return F.when(element.startswith("{"), F.from_json(element, MAP_SS, STRICT_JSON))
+    """An element of :func:`first_value_list` as ``map<string,string>`` when it is an object, else null."""
+    return F.when(element.startswith("{"), unmarked(F.from_json(element, MAP_SS, STRICT_JSON)))
 
 
 # Literal lists: quoted strings (single or double quotes, backslash escapes) or
@@ -143,12 +175,10 @@ def literal_list_json(text: Column) -> Column:
 
 
 def literal_list(text: Column) -> Column:
-    """``array<map<string,string>>`` of a literal list of objects, or null."""
+    """``array<map<string,string>>`` of a literal list of objects, numbers as written, or null."""
     js = literal_list_json(text)
-    return F.when(
-        js.rlike(_STARTS_LIST) & js.rlike(_ENDS_LIST),
-        F.from_json(js, "array<map<string,string>>", STRICT_JSON),
-    )
+    items = F.from_json(marked(js), "array<map<string,string>>", STRICT_JSON)
+    return F.when(js.rlike(_STARTS_LIST) & js.rlike(_ENDS_LIST), F.transform(items, unmarked))
 
 
 def num(text: Column) -> Column:

@@ -73,7 +73,10 @@ def cols_of(df: DataFrame) -> dict[str, Column]:
 
 # Event ids whose payload is a JSON object, per OS.
 IOS_JSON_IDS = (151, 152, 18, 181, 19, 22, 23, 13, 14, 111, 11)
-ANDROID_JSON_IDS = (171, 2, 91, 9, 10, 202, 136, 22, 301)
+ANDROID_JSON_IDS = (171, 2, 91, 202, 136)
+# Android payloads that keep value types or number texts: lists under a first key, and whole maps.
+ANDROID_LIST_IDS = (9, 10, 22)
+ANDROID_MAP_IDS = (301,)
 
 
 def parse_envelope(env: DataFrame) -> DataFrame:
@@ -82,7 +85,7 @@ def parse_envelope(env: DataFrame) -> DataFrame:
     ``pay_ts`` (the payload's own ``timestamp`` as an instant) to envelope rows.
 
     iOS JSON payloads cut short are repaired row by row; Android payloads are
-    not repaired. Each payload is decoded and parsed once.
+    not repaired. Objects that hold a list are parsed from marked text. Each payload is decoded and parsed once.
     """
     text = cached_expr("text", lambda: P.utf8_text(F.col("data")))
     parsed = env.withColumn("text", text)
@@ -90,8 +93,15 @@ def parse_envelope(env: DataFrame) -> DataFrame:
         "obj",
         lambda: F.when(
             (F.col("os") == "ios") & F.col("event_id").isin(list(IOS_JSON_IDS)), P.repaired_object(F.col("text"))
-        ).when(
-            (F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_JSON_IDS)), P.json_object(F.col("text"))
+        )
+        .when((F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_JSON_IDS)), P.json_object(F.col("text")))
+        .when(
+            (F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_LIST_IDS)),
+            P.json_object(P.marked(F.col("text"))),
+        )
+        .when(
+            (F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_MAP_IDS)),
+            P.unmarked(P.json_object(P.marked(F.col("text")))),
         ),
     )
     parsed = parsed.withColumn("obj", obj)

@@ -78,7 +78,8 @@ def expand_payloads(
     s = Study(spark, folder)
     env = s.ios_env if os == "ios" else s.android_env
     rows = env.filter(F.col("event_id") == event_id).withColumn("text", P.utf8_text(F.col("data")))
-    obj = P.repaired_object(F.col("text")) if os == "ios" else P.json_object(F.col("text"))
+    text = P.repair_outcome(F.col("text"))["payload"] if os == "ios" else F.col("text")
+    obj = P.unmarked(P.json_object(P.marked(text)))
     rows = rows.withColumn("fields", obj).filter(F.col("fields").isNotNull())
     epoch = P.num(F.col("fields")["timestamp"]) if payload_time else F.col("epoch_s")
     return rows.select(
@@ -93,7 +94,7 @@ def expand_payloads(
 def explode_list_payloads(spark: SparkSession, folder: str, event_id: int = 9) -> DataFrame:
     """Android payloads holding a list under their first key, one row per element."""
     env = Study(spark, folder).android_env.filter(F.col("event_id") == event_id)
-    obj = P.json_object(P.utf8_text(F.col("data")))
+    obj = P.json_object(P.marked(P.utf8_text(F.col("data"))))
     elements = P.first_value_list(obj)
     maps = F.transform(elements, P.element_object)
     rows = F.when(F.size(elements) == 0, F.array(F.struct(F.lit(None).cast("int").alias("item"), F.lit(None).cast(P.MAP_SS).alias("element")))).otherwise(

@@ -129,3 +129,22 @@ def test_odd_payload_texts(spark):
     assert got[2].l == [{"a": long}] and got[3].l == [{"a": "C:\\xfoo"}]
     flags = spark.createDataFrame([("NaN",), ("1d",), ("0",), ("2.5",)], "t string").select(P.as_flag(F.col("t")).alias("f")).collect()
     assert [r.f for r in flags] == [None, None, False, True]
+
+
+def test_numbers_keep_their_text(spark):
+    texts = ['{"a":1.50,"b":1696090012.123,"c":"2.50","d":{"e":[-0.10,"x1.0"]},"f":1E5}', '{"{k":"[1.0]","s":"a\\"{1"}', '{"a":01}', "{1:2}", '{"a":1 2}']
+    got = one_col(spark, texts, lambda t: P.unmarked(P.json_object(P.marked(t))))
+    assert got[0] == {"a": "1.50", "b": "1696090012.123", "c": "2.50", "d": '{"e":[-0.10,"x1.0"]}', "f": "1E5"}
+    assert got[1] == {"{k": "[1.0]", "s": 'a"{1'}
+    assert got[2:] == [None, None, None]
+    assert one_col(spark, ["1.50", ' 1696090012.123 ', '"1.50"', "null"], P.json_scalar_text) == ["1.50", "1696090012.123", "1.50", None]
+    assert one_col(spark, ["[{'a': 1.50, 'b': '[1.0'}]"], P.literal_list) == [[{"a": "1.50", "b": "[1.0"}]]
+
+
+def test_only_real_lists_are_unpacked(spark):
+    texts = ['{"k":[{"a":1.0},"{\\"a\\":1}",5]}', '{"k":"[1,2]"}', '{"k":[]}', '{"k":3}']
+
+    def elements(t):
+        return F.transform(P.first_value_list(P.json_object(P.marked(t))), P.element_object)
+
+    assert one_col(spark, texts, elements) == [[{"a": "1.0"}, None, None], None, [], None]
