@@ -54,13 +54,17 @@ _NEXT_NUMBER = (
 )
 
 
-def marked(text: Column) -> Column:
-    """JSON text whose numbers, and strings starting with a bracket, carry a mark; see :func:`unmarked`."""
-    numbers = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
-    braces = F.replace(numbers, F.lit('"{'), F.lit(f'"{_STRING_MARK}{{'))
+def marked_strings(text: Column) -> Column:
+    """JSON text whose strings starting with a bracket carry a mark, so that they differ from lists and objects."""
+    braces = F.replace(text, F.lit('"{'), F.lit(f'"{_STRING_MARK}{{'))
     return F.replace(braces, F.lit('"['), F.lit(f'"{_STRING_MARK}['))
 
 
+def marked(text: Column) -> Column:
+    """Like :func:`marked_strings`, with numbers as marked strings too; see :func:`unmarked`."""
+    return marked_strings(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"'))
+
+
 def unmarked(obj: Column) -> Column:
     """A map parsed from marked text, with every number as it was written."""
 
@@ -133,9 +137,17 @@ def first_value_list(obj: Column) -> Column:
     return F.when(first.startswith("["), F.from_json(first, "array<string>", STRICT_JSON))
 
 
+def first_value_length(obj: Column) -> Column:
+    """Length of the list that :func:`first_value_list` gives."""
+    first = F.get(F.map_values(obj), 0)
+    return F.when(first.startswith("["), F.json_array_length(first))
+
+
 def element_object(element: Column) -> Column:
     """An element of :func:`first_value_list` as ``map<string,string>`` when it is an object, else null."""
-    return F.when(element.startswith("{"), unmarked(F.from_json(element, MAP_SS, STRICT_JSON)))
+    parsed = F.from_json(element, MAP_SS, STRICT_JSON)
+    has_marks = element.contains(_NUMBER_MARK) | element.contains(_STRING_MARK)
+    return F.when(element.startswith("{"), F.when(has_marks, unmarked(parsed)).otherwise(parsed))
 
 
 # Literal lists: quoted strings (single or double quotes, backslash escapes) or
@@ -174,11 +186,16 @@ def literal_list_json(text: Column) -> Column:
     return F.when(balanced, F.array_join(F.transform(tokens, _literal_token_to_json), ""))
 
 
-def literal_list(text: Column) -> Column:
-    """``array<map<string,string>>`` of a literal list of objects, numbers as written, or null."""
+def literal_list(text: Column, number_text: bool = False) -> Column:
+    """``array<map<string,string>>`` of a literal list of objects, or null.
+
+    With ``number_text``, numbers stay as they were written, at some cost.
+    """
     js = literal_list_json(text)
-    items = F.from_json(marked(js), "array<map<string,string>>", STRICT_JSON)
-    return F.when(js.rlike(_STARTS_LIST) & js.rlike(_ENDS_LIST), F.transform(items, unmarked))
+    items = F.from_json(marked(js) if number_text else js, "array<map<string,string>>", STRICT_JSON)
+    if number_text:
+        items = F.transform(items, unmarked)
+    return F.when(js.rlike(_STARTS_LIST) & js.rlike(_ENDS_LIST), items)
 
 
 def num(text: Column) -> Column:

@@ -100,11 +100,10 @@ def wifi_connected(c):
     return _json_row(c, bssid=F.when(connected, o["bssid"]), ssid=F.when(connected, o["SSID"]))
 
 
-def _scan(c, element_cols, placeholder: bool):
+def _scan(c, element_cols):
     """Rows of a list under the payload's first key: one per element, item = position.
 
-    An empty list yields one placeholder row (item and element fields null)
-    when ``placeholder`` is set, otherwise nothing.
+    An empty list yields one placeholder row (item and element fields null).
     """
     elements = P.first_value_list(c["obj"])
     maps = F.transform(elements, P.element_object)
@@ -116,10 +115,14 @@ def _scan(c, element_cols, placeholder: bool):
         )
 
     rows = F.transform(maps, element_row)
-    if placeholder:
-        empty = F.array(element_row(F.lit(None).cast(P.MAP_SS), F.lit(None).cast("int")))
-        return F.when(F.size(elements) == 0, empty).otherwise(rows)
-    return rows
+    empty = F.array(element_row(F.lit(None).cast(P.MAP_SS), F.lit(None).cast("int")))
+    return F.when(F.size(elements) == 0, empty).otherwise(rows)
+
+
+def scan_rows(c):
+    """Number of rows of a scan: its elements, or one placeholder."""
+    n = P.first_value_length(c["obj"])
+    return F.when(n.isNotNull(), F.greatest(n, F.lit(1)))
 
 
 def wifi_scan(c):
@@ -133,7 +136,7 @@ def wifi_scan(c):
             "level": P.num(m["level"]),
         }
 
-    return _scan(c, cols, placeholder=True)
+    return _scan(c, cols)
 
 
 def bluetooth(c):
@@ -145,7 +148,7 @@ def bluetooth(c):
             "bt_class": m["CLASS"],
         }
 
-    return _scan(c, cols, placeholder=True)
+    return _scan(c, cols)
 
 
 def app_usage(c, floor_ms: int = DEFAULT.app_usage_floor_ms):
@@ -235,8 +238,8 @@ BRANCHES = [
     Branch("android_location_extras", "LOCATION_MORE", "android", (2,), location_extras),
     Branch("android_location_ping", "LOCATION_PING", "android", (902,), location_ping),
     Branch("android_wifi_connected", "WIFI_CONNECTED", "android", (91,), wifi_connected),
-    Branch("android_wifi_scan", "WIFI_SCANNED", "android", (9,), wifi_scan),
-    Branch("android_bluetooth", "BLUETOOTH", "android", (10,), bluetooth),
+    Branch("android_wifi_scan", "WIFI_SCANNED", "android", (9,), wifi_scan, row_count=scan_rows),
+    Branch("android_bluetooth", "BLUETOOTH", "android", (10,), bluetooth, row_count=scan_rows),
     Branch("android_steps", "STEPS", "android", (202,), steps, time_col="start_time"),
     Branch("android_calls", "CALL_LOG", "android", (210,), calls),
     Branch("android_screen", "SCREEN", "android", (136,), screen),

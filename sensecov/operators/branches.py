@@ -41,15 +41,28 @@ def _names(c: dict[str, Column]) -> tuple[str, ...]:
     return tuple(sorted(c))
 
 
+@dataclass(frozen=True)
+class OneRow:
+    """At most one output row: ``cols`` when ``cond`` holds."""
+
+    cond: Column
+    cols: dict[str, Column]
+
+    def array(self) -> Column:
+        return F.when(self.cond, F.array(F.struct(*[v.alias(k) for k, v in self.cols.items()])))
+
+
 @dataclass(frozen=True)
 class Branch:
     name: str
     table: str
     os: str
     event_ids: tuple[int, ...]
-    rows: Callable[[dict[str, Column]], Column]
+    rows: Callable[[dict[str, Column]], Column | OneRow]
     # Output column holding the record time for coverage (None: no coverage).
     time_col: str | None = "timestamp"
+    # Number of output rows, for branches whose rows all share the envelope's account and time.
+    row_count: Callable[[dict[str, Column]], Column] | None = None
 
     def matches(self, c: dict[str, Column]) -> Column:
         return cached_expr(
@@ -59,12 +72,17 @@ class Branch:
 
     def rows_of(self, c: dict[str, Column]) -> Column:
         """This branch's output rows for a row with columns ``c`` (null when it does not apply)."""
-        return cached_expr(("rows", self.name, _names(c)), lambda: F.when(self.matches(c), self.rows(c)))
+
+        def build() -> Column:
+            rows = self.rows(c)
+            return F.when(self.matches(c), rows.array() if isinstance(rows, OneRow) else rows)
+
+        return cached_expr(("rows", self.name, _names(c)), build)
 
 
-def one_row(cond: Column, **cols: Column) -> Column:
+def one_row(cond: Column, **cols: Column) -> OneRow:
     """One output row when ``cond`` holds, else none."""
-    return F.when(cond, F.array(F.struct(*[v.alias(k) for k, v in cols.items()])))
+    return OneRow(cond, cols)
 
 
 def cols_of(df: DataFrame) -> dict[str, Column]:
@@ -97,7 +115,7 @@ def parse_envelope(env: DataFrame) -> DataFrame:
         .when((F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_JSON_IDS)), P.json_object(F.col("text")))
         .when(
             (F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_LIST_IDS)),
-            P.json_object(P.marked(F.col("text"))),
+            P.json_object(P.marked_strings(F.col("text"))),
         )
         .when(
             (F.col("os") == "android") & F.col("event_id").isin(list(ANDROID_MAP_IDS)),

@@ -133,4 +133,5 @@ def latest_nicknames(participant: DataFrame) -> DataFrame:
 
 def event_timeline(records: DataFrame, accounts: DataFrame) -> DataFrame:
     """Record times of registered accounts, labelled with their latest nickname."""
-    return records.join(accounts, "user_id").select("user_id", "nickname", "stream", F.col("ts").alias("timestamp"))
+    each = records.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
+    return each.join(accounts, "user_id").select("user_id", "nickname", "stream", F.col("ts").alias("timestamp"))

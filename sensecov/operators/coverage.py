@@ -15,57 +15,76 @@ from pyspark.sql import functions as F
 
 from sensecov.config import COVERAGE_STREAMS, DEFAULT, StudyConfig
 from sensecov.functions.timeconv import local_day
-from sensecov.operators.branches import cached_expr, cols_of, parse_envelope
+from sensecov.operators.branches import Branch, OneRow, cached_expr, cols_of, parse_envelope
 from sensecov.operators.tables import BRANCHES
 
-RECORD_TYPE = "array<struct<stream:string,user_id:string,ts:timestamp,dkey:string>>"
-
-
-def _branch_records(c: dict[str, Column], branch) -> Column:
-    """Records of one branch; WIFI_STATE rows carry a key for their in-file de-duplication."""
-
-    def record(r):
-        if branch.name == "ios_wifi_state":
-            dkey = F.concat_ws(
-                "|",
-                c["source_file"],
-                F.unix_micros(r["timestamp"]).cast("string"),
-                F.coalesce(r["wifi_connected"].cast("string"), F.lit("-")),
-                F.coalesce(r["wifi_enabled"].cast("string"), F.lit("-")),
-            )
-        else:
-            dkey = F.lit(None).cast("string")
-        return F.struct(
-            F.lit(branch.table).alias("stream"),
-            r["user_id"].alias("user_id"),
-            r[branch.time_col].alias("ts"),
-            dkey.alias("dkey"),
+def _record(stream: str, user_id: Column, ts: Column, n: Column, dkey: Column | None = None) -> Column:
+    dkey = F.lit(None).cast("string") if dkey is None else dkey
+    return F.struct(
+        F.lit(stream).alias("stream"),
+        user_id.alias("user_id"),
+        ts.alias("ts"),
+        n.cast("bigint").alias("n"),
+        dkey.alias("dkey"),
+    )
+
+
+def _branch_records(c: dict[str, Column], branch: Branch) -> Column:
+    """Records of one branch for a row of its events; a null time means no record."""
+    one = F.lit(1)
+    if branch.row_count is not None:
+        n = branch.row_count(c)
+        return F.array(_record(branch.table, c["file_account"], F.when(n.isNotNull(), c["env_ts"]), n))
+    rows = branch.rows(c)
+    if not isinstance(rows, OneRow):
+        return F.transform(rows, lambda r: _record(branch.table, r["user_id"], r[branch.time_col], one))
+    dkey = None
+    if branch.name == "ios_wifi_state":
+        # Exact repeats inside a file are one record.
+        dkey = F.concat_ws(
+            "|",
+            c["source_file"],
+            F.unix_micros(rows.cols["timestamp"]).cast("string"),
+            F.coalesce(rows.cols["wifi_connected"].cast("string"), F.lit("-")),
+            F.coalesce(rows.cols["wifi_enabled"].cast("string"), F.lit("-")),
         )
+    ts = F.when(rows.cond, rows.cols[branch.time_col])
+    return F.array(_record(branch.table, rows.cols["user_id"], ts, one, dkey))
 
-    return cached_expr(
-        ("records", branch.name, tuple(sorted(c))),
-        lambda: F.coalesce(F.transform(branch.rows_of(c), record), F.array().cast(RECORD_TYPE)),
-    )
+
+def _records_by_event(c: dict[str, Column], os: str, streams: tuple[str, ...]) -> Column:
+    """One CASE over the event id that gives the records of a log row of one system."""
+    by_event: dict[tuple[int, ...], list[Column]] = {}
+    for b in BRANCHES:
+        if b.os == os and b.table in streams and b.time_col is not None:
+            by_event.setdefault(b.event_ids, []).append(_branch_records(c, b))
+    cases = None
+    for ids, records in by_event.items():
+        found = F.concat(*records) if len(records) > 1 else records[0]
+        cases = (F if cases is None else cases).when(c["event_id"].isin(list(ids)), found)
+    return F.lit(None) if cases is None else cases
 
 
 def stream_records(env: DataFrame, streams: tuple[str, ...] = COVERAGE_STREAMS) -> DataFrame:
-    """``(stream, user_id, ts, dkey)`` for every record of the given streams, from one scan.
+    """``(stream, user_id, ts, n, dkey)``: ``n`` records of a stream at one time, from one scan.
 
-    Null times and null accounts are dropped. ``dkey`` is null except for
-    WIFI_STATE, whose exact repeats inside a file count once.
+    Only accounts and times are worked out; a scan's elements are counted, not
+    unpacked. Null times and null accounts are dropped. ``dkey`` is null except
+    for WIFI_STATE, whose exact repeats inside a file count once.
     """
-    parsed = parse_envelope(env)
+    ids = {os: [i for b in BRANCHES if b.os == os and b.table in streams and b.time_col for i in b.event_ids] for os in ("ios", "android")}
+    wanted = ((F.col("os") == "ios") & F.col("event_id").isin(ids["ios"])) | (
+        (F.col("os") == "android") & F.col("event_id").isin(ids["android"])
+    )
+    parsed = parse_envelope(env.filter(wanted))
     c = cols_of(parsed)
-    chosen = [b for b in BRANCHES if b.table in streams and b.time_col is not None]
-    matches = None
-    for b in chosen:
-        matches = b.matches(c) if matches is None else matches | b.matches(c)
-    records = F.concat(*[_branch_records(c, b) for b in chosen])
-    return (
-        parsed.filter(matches)
-        .select(F.inline(records))
-        .filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+    records = cached_expr(
+        ("records", tuple(streams), tuple(sorted(c))),
+        lambda: F.when(c["os"] == "ios", _records_by_event(c, "ios", streams)).otherwise(
+            _records_by_event(c, "android", streams)
+        ),
     )
+    return parsed.select(F.inline(records)).filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
 
 
 def day_table(env: DataFrame, cfg: StudyConfig = DEFAULT, streams: tuple[str, ...] = COVERAGE_STREAMS) -> DataFrame:
@@ -74,7 +93,7 @@ def day_table(env: DataFrame, cfg: StudyConfig = DEFAULT, streams: tuple[str, ..
 
 
 def table_records(tables: dict[str, DataFrame], streams: tuple[str, ...] = COVERAGE_STREAMS) -> DataFrame | None:
-    """Records of stored sensor tables (already de-duplicated), as ``(stream, user_id, ts, dkey)``."""
+    """Records of stored sensor tables (already de-duplicated), as ``(stream, user_id, ts, n, dkey)``."""
     parts = []
     for stream in streams:
         df = tables.get(stream)
@@ -86,6 +105,7 @@ def table_records(tables: dict[str, DataFrame], streams: tuple[str, ...] = COVER
                 F.lit(stream).alias("stream"),
                 "user_id",
                 F.col(time_col).alias("ts"),
+                F.lit(1).cast("bigint").alias("n"),
                 F.lit(None).cast("string").alias("dkey"),
             ).filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
         )
@@ -101,7 +121,7 @@ def days_of_records(records: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame
     """Reduce records to the day table; records sharing a non-null ``dkey`` on a day count once."""
     rec = records.withColumn("day", local_day(F.col("ts"), cfg.tz))
     per_key = rec.groupBy("stream", "user_id", "day", "dkey").agg(
-        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+        F.sum("n").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
     )
     return per_key.groupBy("stream", "user_id", "day").agg(
         F.sum(F.when(F.col("dkey").isNull(), F.col("n")).otherwise(F.lit(1))).alias("n"),
@@ -176,22 +196,23 @@ def daily_count_grid(counts: DataFrame, first_day=None, last_day=None) -> DataFr
     ``first_day`` / ``last_day`` (dates), when given, clip every account's range
     and drop counts outside it.
 
-    Counts are first gathered per (account, stream) into a day -> n map, which
-    holds at most one entry per calendar day with data; the gapless days are
-    then generated next to that map, so the grid itself is never shuffled or
-    joined.
+    Each day with data brings along the empty days up to the stream's next one,
+    so the grid itself is never shuffled or joined.
     """
     if first_day is not None:
         counts = counts.filter(F.col("day") >= F.lit(first_day))
     if last_day is not None:
         counts = counts.filter(F.col("day") <= F.lit(last_day))
     span = counts.groupBy("user_id").agg(F.min("day").alias("d0"), F.max("day").alias("d1"))
-    per_stream = counts.groupBy("user_id", "stream").agg(
-        F.map_from_entries(F.collect_list(F.struct("day", "n"))).alias("by_day")
-    )
-    grid = per_stream.join(span, "user_id").select(
-        "user_id", "stream", "by_day", F.explode(F.sequence(F.col("d0"), F.col("d1"))).alias("day")
-    )
-    return grid.select(
-        "user_id", "stream", "day", F.coalesce(F.col("by_day")[F.col("day")], F.lit(0)).cast("bigint").alias("n")
+    w = Window.partitionBy("user_id", "stream").orderBy("day")
+    neighbours = counts.select(
+        "user_id", "stream", "day", "n", F.lag("day").over(w).alias("before"), F.lead("day").over(w).alias("after")
+    ).join(span, "user_id")
+    # The first day also reaches back to the start of the account's range.
+    first = F.when(F.col("before").isNull(), F.col("d0")).otherwise(F.col("day"))
+    last = F.coalesce(F.date_sub("after", 1), F.col("d1"))
+    return neighbours.select(
+        "user_id", "stream", F.col("day").alias("counted"), "n", F.explode(F.sequence(first, last)).alias("day")
+    ).select(
+        "user_id", "stream", "day", F.when(F.col("day") == F.col("counted"), F.col("n")).otherwise(0).cast("bigint").alias("n")
     )

@@ -23,10 +23,38 @@ def strip_object_id(col) -> F.Column:
     return F.replace(F.replace(col, F.lit("ObjectId("), F.lit("")), F.lit(")"), F.lit(""))
 
 
+def harmonized_code(text, cfg: StudyConfig = DEFAULT) -> F.Column:
+    """The participant code a study code starts with (case-sensitive); null when malformed."""
+    return F.nullif(F.regexp_extract(text, f"({cfg.code_pattern})", 1), F.lit(""))
+
+
+# Digits that keyboards and copied texts put in place of plain ones.
+OTHER_DIGITS = "⁰¹²³⁴⁵⁶⁷⁸⁹" + "₀₁₂₃₄₅₆₇₈₉" + "０１２３４５６７８９"
+LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def repair_participant_codes(participant: DataFrame, ema: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Every study code as written, the participant it names before and after repair, and its accounts and surveys.
+
+    Repair drops leading white space, makes a to z upper case and turns
+    superscript, subscript and full-width digits into plain ones.
+    """
+    accounts = participant.groupBy(F.col("nickname").alias("code")).agg(F.count_distinct("_id").alias("accounts"))
+    surveys = ema.groupBy(F.col("participantCode").alias("code")).agg(F.count(F.lit(1)).alias("survey_rows"))
+    codes = accounts.join(surveys, "code", "full").filter(F.col("code").isNotNull())
+    plain = F.translate(F.regexp_replace("code", r"(?U)^\s+", ""), LOWER + OTHER_DIGITS, UPPER + "0123456789" * 3)
+    return codes.select(
+        "code",
+        harmonized_code(F.col("code"), cfg).alias("part_code_harm"),
+        harmonized_code(plain, cfg).alias("part_code_repaired"),
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accounts", "survey_rows")],
+    )
+
+
 def harmonize_participants(participant: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Account -> raw code, harmonised code and participant flag (case-sensitive match)."""
     pairs = participant.select("nickname", "_id").distinct()
-    harm = F.nullif(F.regexp_extract(F.col("nickname"), f"({cfg.code_pattern})", 1), F.lit(""))
+    harm = harmonized_code(F.col("nickname"), cfg)
     return pairs.select(
         F.col("nickname").alias("part_code"),
         harm.alias("part_code_harm"),

@@ -6,8 +6,9 @@ routed rows are staged in the store, so each table, the quarantine and the
 ledger read the staged copy (column pruning keeps each read to its own
 columns) instead of re-parsing the raw logs per table.
 
-A file counts as done when the ledger (or an earlier run's history) has an
-``ok`` row for it; only other files are read. Sensor rows, rejected rows and
+The ledger records which tables each file has filled. A file is read again only
+for tables it has not filled yet, so a later ingest can complete an earlier one
+that wrote chosen tables only. Sensor rows, rejected rows and
 ledger rows of a batch are written under one batch number, the ledger last,
 so a rerun after a crash replaces the batch instead of doubling it.
 """
@@ -25,8 +26,7 @@ from sensecov.functions.timeconv import seconds_to_instant
 from sensecov.operators import conform, participants
 from sensecov.operators.branches import parse_envelope
 from sensecov.operators.quarantine import with_reasons
-from sensecov.operators.tables import BRANCHES, dedupe_wifi_state, finish_table
-from sensecov.plans.reuse import spread
+from sensecov.operators.tables import BRANCHES, branches_of, dedupe_wifi_state, finish_table
 from sensecov.session import prepare, shared_dir
 from sensecov.sources.exports import load_ema, truncate_history
 from sensecov.sources.raw import StudyInputs, phone_envelope
@@ -42,16 +42,10 @@ _USED_BRANCHES = [b for b in BRANCHES if b.table != "DEVICE_INFO"]
 
 
 def log_envelope(inp: StudyInputs, os: str | None = None) -> DataFrame:
-    """Envelope of a study folder's logs, each scan spread over the cluster's cores when it has few splits."""
-    parts = []
-    if os in (None, "ios"):
-        parts.append(spread(phone_envelope(inp.ios_log, None)))
-    if os in (None, "android"):
-        parts.append(spread(phone_envelope(None, inp.android_log)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Envelope of a study folder's logs, or of one system's log."""
+    return phone_envelope(
+        inp.ios_log if os in (None, "ios") else None, inp.android_log if os in (None, "android") else None
+    )
 
 
 def new_store(spark: SparkSession, root: str | None = None) -> StudyStore:
@@ -79,22 +73,26 @@ def log_files(env: DataFrame) -> DataFrame:
     return env.select("source_file", "os").distinct()
 
 
-def done_files(store: StudyStore, history: DataFrame | None, before_batch: int | None = None) -> DataFrame | None:
-    """Files with an ``ok`` entry in the ledger (earlier batches) or in an earlier run's history."""
+def filled_tables(store: StudyStore, history: DataFrame | None = None, before_batch: int | None = None) -> DataFrame | None:
+    """``(source_file, filled)``: the tables each file has filled, by the ledger's earlier batches.
+
+    Files with an ``ok`` entry in an earlier run's history count as having filled all tables.
+    """
     parts = []
     ledger = store.ledger()
     if ledger is not None:
         if before_batch is not None:
             ledger = ledger.filter(F.col("batch_id") < before_batch)
-        parts.append(ledger.filter(F.col("status") == "ok").select("source_file"))
+        parts.append(ledger.filter(F.col("status") == "ok").select("source_file", "tables"))
     if history is not None:
-        parts.append(history.filter(F.col("status") == "ok").select("source_file"))
+        every = F.array(*[F.lit(t) for t in ALL_TABLES])
+        parts.append(history.filter(F.col("status") == "ok").select("source_file", every.alias("tables")).distinct())
     if not parts:
         return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
+    return out.groupBy("source_file").agg(F.array_distinct(F.flatten(F.collect_set("tables"))).alias("filled"))
 
 
 def pending(env: DataFrame, done: DataFrame | None) -> DataFrame:
@@ -102,6 +100,26 @@ def pending(env: DataFrame, done: DataFrame | None) -> DataFrame:
     return files if done is None else files.join(done, "source_file", "left_anti")
 
 
+def missing_tables(env: DataFrame, filled: DataFrame | None, tables: list[str]) -> DataFrame:
+    """``(source_file, missing, again)``: files of ``env`` that have not filled all of ``tables``.
+
+    ``again`` tells files that were read by an earlier batch.
+    """
+    chosen = F.array(*[F.lit(t) for t in tables])
+    files = env.select("source_file").distinct()
+    if filled is None:
+        return files.select("source_file", chosen.alias("missing"), F.lit(False).alias("again"))
+    return (
+        files.join(filled, "source_file", "left")
+        .select(
+            "source_file",
+            F.when(F.col("filled").isNull(), chosen).otherwise(F.array_except(chosen, "filled")).alias("missing"),
+            F.col("filled").isNotNull().alias("again"),
+        )
+        .filter(F.size("missing") > 0)
+    )
+
+
 def route_rows(env: DataFrame) -> DataFrame:
     """Envelope rows with one array of output rows per normaliser and a reject reason."""
     r = with_reasons(parse_envelope(env))
@@ -114,6 +132,8 @@ def route_rows(env: DataFrame) -> DataFrame:
         "user_id",
         "device_id",
         "reject_reason",
+        "missing",
+        "again",
         *[b.name for b in BRANCHES],
     )
 
@@ -123,20 +143,26 @@ def staged_branch(staged: DataFrame, name: str) -> DataFrame:
 
 
 def ledger_rows(staged: DataFrame) -> DataFrame:
-    """One ledger row per file of the batch."""
+    """One ledger row per file of the batch.
+
+    A file read again for further tables counts no rows this time, so the rows
+    of a file's entries add up to the file (see :func:`merged_ledger`).
+    """
     used_any = None
     for b in _USED_BRANCHES:
         if b.name == "ios_wifi_state":
             continue
         flag = F.coalesce(F.size(F.col(b.name)), F.lit(0)) > 0
         used_any = flag if used_any is None else used_any | flag
+    new = ~F.col("again")
     per_file = staged.groupBy("source_file", "os").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(used_any).alias("used_other"),
+        F.count_if(new).alias("rows"),
+        F.count_if(new & used_any).alias("used_other"),
+        F.first("missing").alias("tables"),
         F.min("epoch_s").alias("e0"),
         F.max("epoch_s").alias("e1"),
     )
-    wifi_kept = dedupe_wifi_state(staged_branch(staged, "ios_wifi_state")).groupBy("source_file").agg(
+    wifi_kept = dedupe_wifi_state(staged_branch(staged.filter(new), "ios_wifi_state")).groupBy("source_file").agg(
         F.count(F.lit(1)).alias("used_wifi")
     )
     out = per_file.join(wifi_kept, "source_file", "left")
@@ -149,7 +175,22 @@ def ledger_rows(staged: DataFrame) -> DataFrame:
         seconds_to_instant(F.col("e0")).alias("first_event"),
         seconds_to_instant(F.col("e1")).alias("last_event"),
         F.lit("ok").alias("status"),
+        "tables",
+    )
+
+
+def merged_ledger(store: StudyStore) -> DataFrame:
+    """The ledger with one row per log file and status, whatever number of batches read the file."""
+    ledger = store.ledger()
+    if ledger is None:
+        return store.spark.createDataFrame([], LEDGER_SCHEMA)
+    merged = ledger.groupBy("source_file", "os", "account", "status").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("rows_used").alias("rows_used"),
+        F.min("first_event").alias("first_event"),
+        F.max("last_event").alias("last_event"),
     )
+    return merged.select(*LEDGER_COLUMNS)
 
 
 def ingest_batch(
@@ -161,7 +202,7 @@ def ingest_batch(
     failed_files: DataFrame | None = None,
     only_pending: bool = True,
 ) -> DataFrame:
-    """Ingest the files of ``env`` not yet done; returns this batch's ledger rows.
+    """Ingest the files of ``env`` into the tables they have not filled yet; returns this batch's ledger rows.
 
     With ``only_pending`` off, every row is ingested: for callers that get each
     row once, while the rows of one log file may come in several batches.
@@ -173,30 +214,39 @@ def ingest_batch(
     """
     spark = store.spark
     tables = list(ALL_TABLES) if tables is None else tables
-    done = done_files(store, history, before_batch=batch_id) if only_pending else None
-    if done is None:
-        # Nothing ingested before: every file is pending, no join needed.
+    filled = filled_tables(store, history, before_batch=batch_id) if only_pending else None
+    if filled is None:
+        # Every file is new to every table, no join needed.
         nothing = env.select("source_file").isEmpty()
-        batch_env = env
+        batch_env = env.withColumn("missing", F.array(*[F.lit(t) for t in tables])).withColumn("again", F.lit(False))
     else:
-        todo = pending(env, done)
-        nothing = todo.isEmpty()
-        batch_env = env.join(todo.select("source_file"), "source_file", "left_semi")
+        todo = missing_tables(env, filled, tables)
+        # At most one row per table name.
+        wanted = {r.t for r in todo.select(F.explode("missing").alias("t")).distinct().collect()}
+        tables = [t for t in tables if t in wanted]
+        nothing = not tables
+        batch_env = env.join(todo, "source_file")
     if nothing:
         if failed_files is None or failed_files.isEmpty():
             return spark.createDataFrame([], LEDGER_SCHEMA)
-        store.write_batch(failed_files.withColumn("recorded_at", F.current_timestamp()), batch_id, "ledger")
+        no_tables = F.lit(None).cast("array<string>")
+        failed = failed_files.withColumn("tables", no_tables).withColumn("recorded_at", F.current_timestamp())
+        store.write_batch(failed, batch_id, "ledger")
         return store.ledger().filter(F.col("batch_id") == batch_id).select(*LEDGER_COLUMNS)
     store.write_batch(route_rows(batch_env), batch_id, "staging")
-    staged = spark.read.parquet(store.path("staging")).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    staged = spark.read.parquet(store.path("staging", f"batch_id={batch_id}"))
+
+    def checked(table: str) -> DataFrame:
+        lacking = staged.filter(F.array_contains("missing", table))
+        branch_rows = {b.name: staged_branch(lacking, b.name) for b in branches_of(table)}
+        return conform.conform_table(finish_table(table, branch_rows, lacking), table, strict=False)
 
-    branch_rows = {b.name: staged_branch(staged, b.name) for b in BRANCHES}
     rejected = [
-        staged.filter(F.col("reject_reason").isNotNull()).select(
+        staged.filter(F.col("reject_reason").isNotNull() & ~F.col("again")).select(
             "source_file", "rowid", "os", "event_id", F.lit(None).cast("string").alias("table"), F.col("reject_reason").alias("reason")
         )
     ]
-    checked_tables = {t: conform.conform_table(finish_table(t, branch_rows, staged), t, strict=False) for t in tables}
+    checked_tables = {t: checked(t) for t in tables}
 
     def write_table(table: str) -> None:
         accepted, _ = conform.split_conformed(checked_tables[table])
@@ -224,20 +274,27 @@ def ingest_batch(
     store.write_batch(quarantine, batch_id, "quarantine")
     ledger = ledger_rows(staged)
     if failed_files is not None:
-        ledger = ledger.unionByName(failed_files.select(*LEDGER_COLUMNS))
+        ledger = ledger.unionByName(failed_files.select(*LEDGER_COLUMNS), allowMissingColumns=True)
     store.write_batch(ledger.withColumn("recorded_at", F.current_timestamp()), batch_id, "ledger")
     return store.ledger().filter(F.col("batch_id") == batch_id).select(*LEDGER_COLUMNS)
 
 
-def batch_table_counts(store: StudyStore, batch_id: int, tables: list[str]) -> DataFrame:
-    """Rows each table received in one batch (0 when none)."""
-    spark = store.spark
-    counts = []
+def stored_counts(store: StudyStore, tables: list[str]) -> DataFrame:
+    """``(source_file, table, batch_id, rows)``: rows that each file gave each stored table."""
+    out = store.spark.createDataFrame([], "source_file string, table string, batch_id int, rows bigint")
     for t in tables:
         df = store.read_table(t)
-        n = 0 if df is None else df.filter(F.col("batch_id") == batch_id).count()
-        counts.append((t, int(n)))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+        if df is not None:
+            counts = df.groupBy("source_file", F.lit(t).alias("table"), "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+            out = out.unionByName(counts)
+    return out
+
+
+def batch_table_counts(store: StudyStore, batch_id: int, tables: list[str]) -> DataFrame:
+    """Rows each table received in one batch (0 when none)."""
+    chosen = store.spark.createDataFrame([(t,) for t in tables], "table string")
+    counts = stored_counts(store, tables).filter(F.col("batch_id") == batch_id).groupBy("table").agg(F.sum("rows").alias("rows"))
+    return chosen.join(counts, "table", "left").select("table", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
 
 
 # --- jobs over a study folder ---------------------------------------------------
@@ -251,8 +308,7 @@ def ingest_phone_logs(spark: SparkSession, folder: str, store: str | None = None
     env = log_envelope(inp)
     batch = st.next_batch_id()
     ingest_batch(st, env, batch)
-    ledger = st.ledger()
-    return spark.createDataFrame([], LEDGER_SCHEMA) if ledger is None else ledger.select(*LEDGER_COLUMNS)
+    return merged_ledger(st)
 
 
 def resume_ingest(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -288,6 +344,23 @@ def ingest_selected_streams(
     return batch_table_counts(st, batch, chosen)
 
 
+def complete_partial_ingest(spark: SparkSession, folder: str, streams=("LOCATION",), store: str | None = None) -> DataFrame:
+    """Ingest chosen tables first and all others in a second run over the same logs.
+
+    Returns the rows each file gave each table, and the run that wrote them.
+    """
+    prepare(spark)
+    st = new_store(spark, store)
+    env = log_envelope(StudyInputs(spark, folder))
+    first = st.next_batch_id()
+    ingest_batch(st, env, first, tables=choose_tables(streams))
+    second = st.next_batch_id()
+    ingest_batch(st, env, second)
+    run = F.when(F.col("batch_id") == first, 1).when(F.col("batch_id") == second, 2)
+    counts = stored_counts(st, list(ALL_TABLES)).withColumn("run", run).filter(F.col("run").isNotNull())
+    return counts.select("source_file", "table", "run", "rows")
+
+
 def _normalise_os(spark: SparkSession, folder: str, os: str, store: str | None) -> DataFrame:
     prepare(spark)
     st = new_store(spark, store)
@@ -371,8 +444,12 @@ def ingest_raw_folder(spark: SparkSession, root: str, store: str) -> DataFrame:
     st = new_store(spark, store)
     batch = st.next_batch_id()
     listed = L.list_log_files(spark, root)
-    done = done_files(st, None, before_batch=batch)
-    todo = listed if done is None else listed.join(done, "source_file", "left_anti")
+    filled = filled_tables(st, before_batch=batch)
+    if filled is None:
+        todo = listed
+    else:
+        done = filled.filter(F.size("filled") == len(ALL_TABLES))
+        todo = listed.join(done, "source_file", "left_anti")
     # The pending file list is metadata the file listing already holds; it selects what the scan opens.
     paths = [r.path for r in todo.select("path").collect()]
     rows = L.read_sqlite_files(spark, root, paths)
@@ -390,4 +467,4 @@ def ingest_raw_folder(spark: SparkSession, root: str, store: str) -> DataFrame:
         "status",
     )
     env = phone_envelope(L.ios_log_of(rows), L.android_log_of(rows))
-    return ingest_batch(st, spread(env), batch, failed_files=failed)
+    return ingest_batch(st, env, batch, failed_files=failed)

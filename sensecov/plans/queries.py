@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensecov.config import DEFAULT, StudyConfig
 from sensecov.functions import payloads as P
 from sensecov.functions.timeconv import local_wallclock, seconds_to_instant
-from sensecov.operators import cohort, coverage, participants
+from sensecov.operators import cohort, coverage, gaps, participants
 from sensecov.operators.branches import IOS_JSON_IDS, parse_envelope
 from sensecov.operators import tables as T
 from sensecov.operators.tables import normaliser_output
@@ -112,7 +112,7 @@ def explode_list_payloads(spark: SparkSession, folder: str, event_id: int = 9) -
 def explode_literal_payloads(spark: SparkSession, folder: str, event_id: int = 210) -> DataFrame:
     """Android literal-list payloads (single quotes, None), one row per element."""
     env = Study(spark, folder).android_env.filter(F.col("event_id") == event_id)
-    items = P.literal_list(P.utf8_text(F.col("data")))
+    items = P.literal_list(P.utf8_text(F.col("data")), number_text=True)
     return env.select(
         "source_file",
         F.col("row_idx").alias("rowid"),
@@ -276,6 +276,34 @@ def participant_report(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).report
 
 
+# --- gaps within days -----------------------------------------------------------------
+
+
+def hourly_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return Study(spark, folder).hourly
+
+
+def location_ping_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return Study(spark, folder).ping_gaps
+
+
+def participant_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Daytime hours without sensing and location attempts without a fix, per participant."""
+    s = Study(spark, folder)
+    return gaps.participant_gap_report(s.compliance, s.overview, s.hourly, s.ping_gaps)
+
+
+def survey_sensing_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Core sensing in the hour before each answered survey."""
+    s = Study(spark, folder)
+    return gaps.survey_sensing_context(s.overview, s.ema, s.core_records(s.cfg.core_streams), s.cfg)
+
+
+def repair_participant_codes(spark: SparkSession, folder: str) -> DataFrame:
+    s = Study(spark, folder)
+    return participants.repair_participant_codes(s.participant, s.ema)
+
+
 # --- cohort summaries ---------------------------------------------------------------
 
 

@@ -37,13 +37,13 @@ def refresh_participant_report(
 ) -> DataFrame:
     """Ingest pending log files, replace exports and overview, and write and return the report.
 
-    Files with an ``ok`` entry in the store's ledger or in the folder's ingest
-    history are not read again; the report covers every file in the store.
+    Files whose rows the store already holds are not read again; an entry in the
+    folder's ingest history is no proof of that, so the store's own ledger decides.
     """
     prepare(spark)
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    ingest_batch(st, log_envelope(inp), st.next_batch_id(), history=inp.ingest_history)
+    ingest_batch(st, log_envelope(inp), st.next_batch_id())
     st.write_snapshot(load_ema([inp.ema_wave1, inp.ema_wave2]), "exports", "ema")
     st.write_snapshot(inp.participant, "exports", "participant")
     study = report_from_store(st, cfg)

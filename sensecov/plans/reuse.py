@@ -24,21 +24,3 @@ def reuse(df: DataFrame) -> DataFrame:
     if has_checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the cluster has cores.
-
-    Parsing payloads is CPU-bound; a log held in a handful of large Parquet row
-    groups would otherwise be parsed by a handful of tasks. A scan of many files
-    already has enough splits and is left alone (no shuffle).
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    if splits < cores:
-        return df.repartition(cores)
-    return df

@@ -12,9 +12,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sensecov.config import CORE_STREAMS, DEFAULT, StudyConfig
-from sensecov.operators import coverage, participants, report
-from sensecov.operators.tables import sensor_table
-from sensecov.plans.reuse import reuse, spread
+from sensecov.operators import coverage, gaps, participants, report
+from sensecov.operators.tables import normaliser_output, sensor_table
+from sensecov.plans.reuse import reuse
 from sensecov.session import prepare
 from sensecov.sources.exports import load_ema, survey_rows
 from sensecov.sources.raw import StudyInputs, phone_envelope
@@ -60,7 +60,7 @@ class Study:
 
     @cached_property
     def env(self) -> DataFrame:
-        return spread(self.ios_env).unionByName(spread(self.android_env))
+        return self.ios_env.unionByName(self.android_env)
 
     @cached_property
     def days(self) -> DataFrame:
@@ -132,6 +132,15 @@ class Study:
     def period(self) -> DataFrame:
         return report.participant_study_period(self.overview)
 
+    @cached_property
+    def hourly(self) -> DataFrame:
+        return gaps.hourly_coverage(self.calendar, self.core_records(self.cfg.core_streams), self.cfg)
+
+    @cached_property
+    def ping_gaps(self) -> DataFrame:
+        pings, fixes = (normaliser_output(self.android_env, n) for n in ("android_location_ping", "android_location"))
+        return gaps.location_ping_gaps(pings, fixes, self.cfg)
+
     @cached_property
     def report(self) -> DataFrame:
         return report.participant_report(

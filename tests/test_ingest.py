@@ -87,6 +87,25 @@ def test_selected_streams(spark, small):
     assert counts["LOCATION"] == store.read_table("LOCATION").count()
 
 
+def test_a_later_ingest_fills_the_other_tables(spark, small):
+    full, root = scratch(), scratch()
+    ledger = I.ingest_phone_logs(spark, small, store=full)
+
+    def per_file(r):
+        return (r.source_file, r.table, r.rows)
+
+    want = sorted(map(per_file, I.stored_counts(StudyStore(spark, full), list(I.ALL_TABLES)).collect()))
+    got = I.complete_partial_ingest(spark, small, store=root).collect()
+    assert sorted(map(per_file, got)) == want
+    assert {r.table for r in got if r.run == 1} == {"LOCATION"}
+    assert "LOCATION" not in {r.table for r in got if r.run == 2}
+    # A third run has nothing to add, and the files' ledger rows add up to one full ingest.
+    assert ledger_dict(I.ingest_phone_logs(spark, small, store=root)) == ledger_dict(ledger)
+    assert sorted(map(per_file, I.stored_counts(StudyStore(spark, root), list(I.ALL_TABLES)).collect())) == want
+    quarantine = [StudyStore(spark, r).read("quarantine").count() for r in (full, root)]
+    assert quarantine[0] == quarantine[1]
+
+
 def test_unknown_stream_writes_nothing(spark, small):
     root = os.path.join(scratch(), "store")
     with pytest.raises(ValueError):

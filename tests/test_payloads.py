@@ -138,7 +138,7 @@ def test_numbers_keep_their_text(spark):
     assert got[1] == {"{k": "[1.0]", "s": 'a"{1'}
     assert got[2:] == [None, None, None]
     assert one_col(spark, ["1.50", ' 1696090012.123 ', '"1.50"', "null"], P.json_scalar_text) == ["1.50", "1696090012.123", "1.50", None]
-    assert one_col(spark, ["[{'a': 1.50, 'b': '[1.0'}]"], P.literal_list) == [[{"a": "1.50", "b": "[1.0"}]]
+    assert one_col(spark, ["[{'a': 1.50, 'b': '[1.0'}]"], lambda t: P.literal_list(t, number_text=True)) == [[{"a": "1.50", "b": "[1.0"}]]
 
 
 def test_only_real_lists_are_unpacked(spark):

@@ -22,3 +22,8 @@ def test_refresh_is_stable_and_covers_the_store(spark, small):
     store = StudyStore(spark, root)
     assert store.ledger().groupBy("source_file").count().filter(F.col("count") > 1).count() == 0
     assert store.read_snapshot("overview") is not None and store.read_snapshot("report") is not None
+
+
+def test_refresh_of_a_fresh_store_reads_every_file(spark, small):
+    root = tempfile.mkdtemp(prefix="sensecov-store-")
+    assert spark_rows(refresh_participant_report(spark, small, store=root)) == spark_rows(Q.participant_report(spark, small))
