@@ -75,7 +75,8 @@ def read_export_csv(spark: SparkSession, path: str, schema: str | None = None, n
 
     Columns are text unless a schema is given; typed values that do not parse
     become null. Multi-line CSV is read one file per task, so large exports are
-    best converted to Parquet once.
+    best converted to Parquet once. In files whose lines end in CR LF, such breaks
+    inside a value become LF.
     """
     reader = (
         spark.read.option("header", "true")
