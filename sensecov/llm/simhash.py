@@ -61,13 +61,14 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per input row: id, fp (the fingerprint's bits as a signed long)."""
+    """One row per input row: id, fp (the fingerprint's bits as a signed long), text_hash."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="uint64").astype("int64")
 
-    return docs.select(F.col(id_col).alias("id"), simhash(F.col(text_col).cast("string")).alias("fp"))
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).alias("id"), simhash(text).alias("fp"), F.xxhash64(text).alias("text_hash"))
 
 
 def _masks() -> list[dict[int, list[int]]]:
@@ -171,6 +172,16 @@ def _near_links(nodes: DataFrame) -> DataFrame:
     return links
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row per input row: id, fp, text_hash, component_id."""
+    marked = settled(fingerprints(docs, id_col, text_col))
+    nodes = settled(marked.where("id is not null").groupBy("fp").agg(F.min("id").alias("node")))
+    reached = components(_near_links(nodes))
+    classes = nodes.join(reached, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
+    component = F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id")
+    return marked.join(classes, "fp", "left").select("id", "fp", "text_hash", component)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, fingerprint (16 hex digits), component_id.
 
@@ -180,23 +191,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     without words, null ones included, share fingerprint 0 and link like any
     other. Rows without an id get no component and link nothing.
     """
-    marked = settled(fingerprints(docs, id_col, text_col))
-    nodes = settled(marked.where("id is not null").groupBy("fp").agg(F.min("id").alias("node")))
-    reached = components(_near_links(nodes))
-    classes = nodes.join(reached, "node", "left").select("fp", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(classes, "fp", "left").select(
-        F.col("id").alias(id_col),
-        F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"),
-    )
+    fingerprint_text = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
+    return _grouped(docs, id_col, text_col).select(F.col("id").alias(id_col), fingerprint_text, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The input with one document left of each group of near duplicates: the one with the smallest id.
 
-    All columns stay as they were; rows without an id stay too.
+    All columns stay as they were; rows without an id stay too. Where an id is
+    given to several texts, each text is judged by its own group.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    gone = settled(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id")).distinct())
-    gone = broadcast_if_small(gone, F.octet_length(F.col("gone_id").cast("string")) + 16)
-    return docs.join(gone, docs[id_col] == gone["gone_id"], "left_anti")
+    found = _grouped(docs, id_col, text_col).where("id != component_id")
+    gone = settled(found.select(F.col("id").alias("gone_id"), F.col("text_hash").alias("gone_hash")).distinct())
+    gone = broadcast_if_small(gone, F.octet_length(F.col("gone_id").cast("string")) + 24)
+    same = (docs[id_col] == gone["gone_id"]) & (F.xxhash64(docs[text_col].cast("string")) == gone["gone_hash"])
+    return docs.join(gone, same, "left_anti")

@@ -68,6 +68,12 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert {r.doc_id for r in drop_near_duplicates(docs).collect()} == set(group.values())
 
 
+def test_near_duplicates_of_a_repeated_id(spark):
+    rows = [(3, words(20, 40)), (5, words(20, 40)), (5, words(21, 40))]
+    left = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left)) == [rows[0], rows[2]]
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 140)]
     links = [*chain, *((7, i) for i in range(8, 60)), (5, 5), (60, 7), (3, None)]
