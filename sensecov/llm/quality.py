@@ -2,7 +2,8 @@
 
 A text is compared with a reference of its language by two histograms: kinds of
 characters, and the language's most common words against all others. References
-are summed over the whole corpus. The measure is the Jensen-Shannon distance,
+are summed over the distinct texts of the corpus that pass the base rules, so that no
+text becomes the language by its copies. The measure is the Jensen-Shannon distance,
 from 0 (same shares) to 1 (nothing in common). Tables, symbol noise and word lists
 lie far from running prose; short texts stray by chance and get more room.
 """
@@ -107,9 +108,10 @@ def _features(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> Dat
     return rows.withColumn("n_dup_lines", duplicates).drop("text", "words", "lines")
 
 
-def language_references(features: DataFrame, least_words: int) -> DataFrame:
-    """One row per language: lang, word_reference, kind_reference (counts summed over all texts of enough words).
+def language_references(features: DataFrame) -> DataFrame:
+    """One row per language: lang, word_reference, kind_reference (counts summed over the texts that pass the base rules).
 
+    Each distinct text counts once, however many copies there are.
     Texts without a language form one of their own. Languages without a list of
     common words are told apart by the kinds of characters only.
     """
@@ -119,7 +121,9 @@ def language_references(features: DataFrame, least_words: int) -> DataFrame:
 
     bins = 1 + max(len(words.split()) for words in COMMON_WORDS.values())
     return (
-        features.where(F.col("n_words") >= least_words)
+        features.where(~F.col("base_failed"))
+        .select("case", "lang", "word_counts", "kind_counts")
+        .dropDuplicates(["case"])
         .groupBy("lang")
         .agg(summed("word_counts", bins).alias("word_reference"), summed("kind_counts", len(CHARACTER_KINDS) + 2).alias("kind_reference"))
     )
@@ -145,17 +149,15 @@ def jensen_shannon_distance(counts: Column, reference: Column) -> Column:
 
 
 def _judged(docs: DataFrame, id_col: str, text_col: str, lang_col: str, limits: QualityLimits) -> DataFrame:
-    features = settled(_features(docs, id_col, text_col, lang_col))  # a few numbers for each row
-    references = settled(language_references(features, limits.least_base_words))
+    repetitive = 100 * F.col("n_repeat_words") > limits.most_repeated_percent * F.col("n_words")
+    features = _features(docs, id_col, text_col, lang_col).withColumn("base_failed", (F.col("n_words") < limits.least_base_words) | repetitive)
+    features = settled(features)  # a few numbers for each row
+    references = settled(language_references(features))
     references = broadcast_if_small(references, F.coalesce(F.octet_length("lang"), F.lit(0)) + 512)
     rows = features.alias("d").join(references.alias("r"), F.col("d.lang").eqNullSafe(F.col("r.lang")), "left")
     rows = rows.select(
         "d.*",
         F.get("kind_counts", F.lit(SYMBOLS)).alias("n_symbols"),
-        (
-            (F.col("n_words") < limits.least_base_words)
-            | (100 * F.col("n_repeat_words") > limits.most_repeated_percent * F.col("n_words"))
-        ).alias("base_failed"),
         jensen_shannon_distance(F.col("word_counts"), F.col("word_reference")).alias("word_distance"),
         jensen_shannon_distance(F.col("kind_counts"), F.col("kind_reference")).alias("character_distance"),
     )

@@ -111,6 +111,15 @@ def test_quality_counts(docs):
     assert Counter(r.doc_id for r in keep_good_documents(small).collect()) == Counter(r.doc_id for r in found if r.kept)
 
 
+def test_quality_despite_copies_of_junk(spark):
+    draw = random.Random(6)
+    prose = [" ".join(draw.choices("the of and to a in is it house river walked slowly morning letter".split(), k=80)) for _ in range(40)]
+    table = " ".join(f"#{draw.randint(0, 10**6)}|{draw.randint(0, 99)}%" for _ in range(80))
+    rows = [*((i, text, "en") for i, text in enumerate(prose)), *((100 + i, table, "en") for i in range(60)), *((200 + i, "$$ 17 " * 40, "en") for i in range(60))]
+    kept = keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in kept} == set(range(40))
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizer files")
 def test_tokens_equal_the_library(docs):
     from tokenizers import Tokenizer
