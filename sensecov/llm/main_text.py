@@ -144,12 +144,24 @@ def page_text(html: str | None, removed: frozenset[int] = frozenset()) -> str:
     return _Page(html or "", removed).main_text()
 
 
+def _joint_hash(hashes: list[int]) -> int:
+    return xxhash.xxh64_intdigest(b"".join(x.to_bytes(8) for x in hashes))
+
+
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, html) to one row for each node of each page: host, node, layout, content."""
+    """(host, html) to one row for each node of each page: host, node, layout, content.
+
+    All elements of a node on a page count together, such as the paragraphs of an article.
+    """
     for batch in batches:
         for host, html in zip(batch.column(0), batch.column(1)):
-            found = dict((node, (layout, content)) for node, layout, content in _Page(html.as_py() or "").nodes)
-            signed = [[x - (1 << 64) if x >> 63 else x for x in column] for column in zip(*((n, *v) for n, v in found.items()))] or [[], [], []]
+            found: dict[int, tuple[set[int], list[int]]] = {}
+            for node, layout, content in _Page(html.as_py() or "").nodes:
+                layouts, contents = found.setdefault(node, (set(), []))
+                layouts.add(layout)
+                contents.append(content)
+            hashed = [(node, _joint_hash(sorted(layouts)), _joint_hash(contents)) for node, (layouts, contents) in found.items()]
+            signed = [[x - (1 << 64) if x >> 63 else x for x in column] for column in zip(*hashed)] or [[], [], []]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([host.as_py()] * len(found), pa.string()), *[pa.array(x, pa.int64()) for x in signed]], ["host", "node", "layout", "content"]
             )

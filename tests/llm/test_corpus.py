@@ -147,6 +147,17 @@ def test_main_text(spark):
     assert all(found[10 + i] == f"new {i}" for i in range(12))
 
 
+def texts_of(spark, pages):
+    rows = [(i, "http://h/x", html) for i, html in enumerate(pages)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    return [found[i] for i in range(len(rows))]
+
+
+def test_main_text_with_a_common_ending(spark):
+    found = texts_of(spark, [f"<article><p>new {i}</p><p>Read more on our site</p></article>" for i in range(12)])
+    assert all(text.startswith(f"new {i}") for i, text in enumerate(found))
+
+
 def test_line_runs(spark):
     draw = random.Random(8)
     texts = {i: [draw.choice("abcdefgh") for _ in range(draw.randint(0, 14))] for i in range(40)}
