@@ -52,10 +52,10 @@ LEAST_PAGES = 10
 
 
 class _Element:
-    __slots__ = ("tag", "node", "kept", "article", "children", "content")
+    __slots__ = ("tag", "node", "kept", "repeated", "article", "children", "content")
 
-    def __init__(self, tag: str, node: int, kept: bool, article: bool):
-        self.tag, self.node, self.kept, self.article = tag, node, kept, article
+    def __init__(self, tag: str, node: int, kept: bool, repeated: bool, article: bool):
+        self.tag, self.node, self.kept, self.repeated, self.article = tag, node, kept, repeated, article
         self.children: list[str] = []
         self.content = xxhash.xxh64()
 
@@ -66,7 +66,7 @@ class _Page(HTMLParser):
     def __init__(self, html: str, removed: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.removed = removed
-        self.open = [_Element("", 0, True, False)]
+        self.open = [_Element("", 0, True, False, False)]
         self.blocks: list[tuple[bool, str]] = []  # whether it lies in an article, text
         self.nodes: list[tuple[int, int, int]] = []  # node, hash of its layout, hash of its text
         self.text: list[str] = []
@@ -80,7 +80,7 @@ class _Page(HTMLParser):
         if text:
             at = self.open[-1]
             at.content.update(text.encode("utf-8", "replace"))
-            if at.kept:
+            if at.kept and not at.repeated:
                 self.blocks.append((at.article, text))
 
     def _close_down_to(self, depth: int) -> None:
@@ -122,7 +122,8 @@ class _Page(HTMLParser):
         other = tag in OTHER_ELEMENTS or bool(OTHER_NAMES.intersection(NAME_PARTS.findall(named))) and tag not in ("html", "body")
         other = other or tag == "header" and not above.article
         article = above.article or tag in ARTICLE
-        self.open.append(_Element(tag, node, above.kept and not other and node not in self.removed, article))
+        repeated = tag not in ARTICLE and (above.repeated or node in self.removed)  # a declared article is never a template
+        self.open.append(_Element(tag, node, above.kept and not other, repeated, article))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -144,36 +145,44 @@ def page_text(html: str | None, removed: frozenset[int] = frozenset()) -> str:
     return _Page(html or "", removed).main_text()
 
 
+def _signed(x: int) -> int:
+    return x - (1 << 64) if x >> 63 else x
+
+
 def _joint_hash(hashes: list[int]) -> int:
     return xxhash.xxh64_intdigest(b"".join(x.to_bytes(8) for x in hashes))
 
 
 def _style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, html) to one row for each node of each page: host, node, layout, content.
+    """(host, html) to one row for each node of each page: host, article (hash of the text), node, layout, content.
 
     All elements of a node on a page count together, such as the paragraphs of an article.
     """
     for batch in batches:
         for host, html in zip(batch.column(0), batch.column(1)):
             found: dict[int, tuple[set[int], list[int]]] = {}
-            for node, layout, content in _Page(html.as_py() or "").nodes:
+            page = _Page(html.as_py() or "")
+            article = _signed(xxhash.xxh64_intdigest(page.main_text().encode("utf-8", "replace")))
+            for node, layout, content in page.nodes:
                 layouts, contents = found.setdefault(node, (set(), []))
                 layouts.add(layout)
                 contents.append(content)
             hashed = [(node, _joint_hash(sorted(layouts)), _joint_hash(contents)) for node, (layouts, contents) in found.items()]
-            signed = [[x - (1 << 64) if x >> 63 else x for x in column] for column in zip(*hashed)] or [[], [], []]
+            columns = [[article] * len(found), *([_signed(row[i]) for row in hashed] for i in range(3))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([host.as_py()] * len(found), pa.string()), *[pa.array(x, pa.int64()) for x in signed]], ["host", "node", "layout", "content"]
+                [pa.array([host.as_py()] * len(found), pa.string()), *[pa.array(x, pa.int64()) for x in columns]], ["host", "article", "node", "layout", "content"]
             )
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
     """One row per host and node of its style tree: host, node, pages, presentation, content (entropies from 0 to 1).
 
-    ``pages`` has the columns host and html. Equal layouts and texts are counted
+    ``pages`` has the columns host and html. Pages of a host with the same declared
+    main text count as one, so copies are no evidence of a template. Equal layouts and texts are counted
     before they meet by node, so a host with very many pages is no single task's work.
     """
-    nodes = pages.select("host", "html").mapInArrow(_style_nodes, "host string, node long, layout long, content long")
+    nodes = pages.select("host", "html").mapInArrow(_style_nodes, "host string, article long, node long, layout long, content long")
+    nodes = nodes.groupBy("host", "article", "node").agg(F.min("layout").alias("layout"), F.min("content").alias("content"))
     sides = nodes.select("host", "node", F.posexplode(F.array("layout", "content")).alias("side", "value"))
     counts = sides.groupBy("host", "node", "side", "value").agg(F.count("*").alias("n"))
     sums = counts.groupBy("host", "node", "side").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.ln("n")).alias("n_ln_n"))
@@ -190,7 +199,7 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
     White space inside a block is one space; blocks follow in page order, an empty
     line between them. Null pages have no text. Pages without a host, or of hosts with fewer
-    than ten pages, go by what they declare only. Other columns are ignored.
+    than ten different pages, go by what they declare only. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col).cast("string"), F.lit("")), r"^[^/?#]*//([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).cast("string").alias("html"), host.alias("host"))

@@ -158,6 +158,11 @@ def test_main_text_with_a_common_ending(spark):
     assert all(text.startswith(f"new {i}") for i, text in enumerate(found))
 
 
+def test_main_text_among_copies(spark):
+    texts = ["same"] * 80 + [f"new {i}" for i in range(20)]
+    assert texts_of(spark, [f"<div>Top</div><article><p>{text}</p></article>" for text in texts]) == texts
+
+
 def test_line_runs(spark):
     draw = random.Random(8)
     texts = {i: [draw.choice("abcdefgh") for _ in range(draw.randint(0, 14))] for i in range(40)}
