@@ -44,6 +44,8 @@ OTHER_NAMES = frozenset(
     "footer login menu modal nav navbar navigation newsletter notice popup promo related search share sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split()
 )
+# Elements that may stand in a head; any other ends it.
+HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 NAME_PARTS = re.compile(r"[^\W_]+")
 
 # A branch goes if neither its layout nor its text reaches this entropy over this many pages.
@@ -52,10 +54,10 @@ LEAST_PAGES = 10
 
 
 class _Element:
-    __slots__ = ("tag", "node", "kept", "repeated", "article", "children", "content")
+    __slots__ = ("tag", "node", "kept", "repeated", "article", "named", "children", "content")
 
-    def __init__(self, tag: str, node: int, kept: bool, repeated: bool, article: bool):
-        self.tag, self.node, self.kept, self.repeated, self.article = tag, node, kept, repeated, article
+    def __init__(self, tag: str, node: int, kept: bool, repeated: bool, article: bool, named: tuple[int, ...]):
+        self.tag, self.node, self.kept, self.repeated, self.article, self.named = tag, node, kept, repeated, article, named
         self.children: list[str] = []
         self.content = xxhash.xxh64()
 
@@ -66,8 +68,10 @@ class _Page(HTMLParser):
     def __init__(self, html: str, removed: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.removed = removed
-        self.open = [_Element("", 0, True, False, False)]
-        self.blocks: list[tuple[bool, str]] = []  # whether it lies in an article, text
+        self.open = [_Element("", 0, True, False, False, ())]
+        self.blocks: list[tuple[bool, tuple[int, ...], str]] = []  # whether it lies in an article, containers named for other things, text
+        self.containers = 0
+        self.articles: list[tuple[str, tuple[int, ...]]] = []  # element, containers named for other things
         self.nodes: list[tuple[int, int, int]] = []  # node, hash of its layout, hash of its text
         self.text: list[str] = []
         self.feed(html)
@@ -81,7 +85,7 @@ class _Page(HTMLParser):
             at = self.open[-1]
             at.content.update(text.encode("utf-8", "replace"))
             if at.kept and not at.repeated:
-                self.blocks.append((at.article, text))
+                self.blocks.append((at.article, at.named, text))
 
     def _close_down_to(self, depth: int) -> None:
         while len(self.open) > max(depth, 1):
@@ -103,6 +107,8 @@ class _Page(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1].tag == "head" and tag not in HEAD_CONTENT:
+            self.handle_endtag("head")
         if tag in BLOCKS:
             self._end_block()
             if depth := self._depth({"p"}):
@@ -119,11 +125,16 @@ class _Page(HTMLParser):
         if above.children[-1:] != [label]:  # a run of like children is one part of the layout
             above.children.append(label)
         node = xxhash.xxh64_intdigest(f"{above.node}/{label}") >> 1
-        other = tag in OTHER_ELEMENTS or bool(OTHER_NAMES.intersection(NAME_PARTS.findall(named))) and tag not in ("html", "body")
-        other = other or tag == "header" and not above.article
+        other = tag in OTHER_ELEMENTS or tag == "header" and not above.article
+        containers = above.named
+        if tag not in ("html", "body") and OTHER_NAMES.intersection(NAME_PARTS.findall(named)):
+            self.containers += 1
+            containers = (*containers, self.containers)
+        elif tag in ARTICLE:
+            self.articles.append((tag, containers))
         article = above.article or tag in ARTICLE
         repeated = tag not in ARTICLE and (above.repeated or node in self.removed)  # a declared article is never a template
-        self.open.append(_Element(tag, node, above.kept and not other, repeated, article))
+        self.open.append(_Element(tag, node, above.kept and not other, repeated, article, containers))
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -132,12 +143,32 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.handle_endtag("head")
         if self.open[-1].tag not in ("script", "style"):
             self.text.append(data)
 
     def main_text(self) -> str:
-        marked = any(article for article, _ in self.blocks)
-        return "\n\n".join(text for article, text in self.blocks if article or not marked)
+        """The article's blocks, or all if none is marked, outside containers named for other things.
+
+        A class such as has-sidebar may also name the container of the article itself:
+        one that holds the article, and more text than lies outside, is read as well.
+        """
+
+        def main(inside: set[int]) -> list[tuple[tuple[int, ...], str]]:
+            blocks = [block for block in self.blocks if inside.issuperset(block[1])]
+            marked = any(article for article, _, _ in blocks)
+            return [(named, text) for article, named, text in blocks if article or not marked]
+
+        found, inside = main(set()), set()
+        for tag in ARTICLE:
+            places = [named for element, named in self.articles if element == tag]
+            inside.update(*(named for named in places if len(named) == min(map(len, places))))
+        if inside:
+            wider = main(inside)
+            if sum(len(text) for named, text in wider if named) > sum(len(text) for _, text in found):
+                found = wider
+        return "\n\n".join(text for _, text in found) or "\n\n".join(text for article, _, text in self.blocks if article)
 
 
 def page_text(html: str | None, removed: frozenset[int] = frozenset()) -> str:

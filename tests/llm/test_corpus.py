@@ -163,6 +163,17 @@ def test_main_text_among_copies(spark):
     assert texts_of(spark, [f"<div>Top</div><article><p>{text}</p></article>" for text in texts]) == texts
 
 
+def test_main_text_of_loose_pages(spark):
+    pages = [
+        "<html><head><title>t</title><body><article><p>One</p></article>",
+        "<head><meta charset=utf-8><p>Two</p>",
+        '<div class="site has-sidebar"><article><p>Three</p></article><div class="sidebar">s</div></div>',
+        '<main><h1>4</h1><div class="with-comments"><article>Four</article><div class="comments"><article class="comment">c</article></div></div></main>',
+        '<div>The fifth text</div><div class="related"><article>Card</article></div>',
+    ]
+    assert texts_of(spark, pages) == ["One", "Two", "Three", "4\n\nFour", "The fifth text"]
+
+
 def test_line_runs(spark):
     draw = random.Random(8)
     texts = {i: [draw.choice("abcdefgh") for _ in range(draw.randint(0, 14))] for i in range(40)}
