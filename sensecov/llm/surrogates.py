@@ -19,10 +19,10 @@ from sensecov.llm.shared import broadcast_if_small, settled
 # What counts as personal data, by type. The patterns are tried in this order.
 ENTITIES = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": r"\b[0-9a-f]{32,64}\b",
+    "secret": r"\b[0-9a-fA-F]{32,64}\b",
     "address": r"\b(?:\d{1,3}\.){3}\d{1,3}\b",
     "card": r"\b\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}\b",
-    "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}\b",
+    "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?(?!\b(?:\d{1,3}\.){3}\d{1,3}\b)\d{2,4}){1,4}\b",  # up to a network address
     "name": r"\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Monsieur|Madame|Señor|Señora)\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 PATTERN = "|".join(ENTITIES.values())
@@ -50,6 +50,7 @@ def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
         number = F.xxhash64(F.lit(key), entity, attempt, i)
         pick = F.when((i < shown) | (i >= end), c)
         pick = pick.when(is_secret & F.regexp_like(c, F.lit("[a-f]")), F.substring(F.lit("abcdef"), F.pmod(number, F.lit(6)).cast("int") + 1, F.lit(1)))
+        pick = pick.when(is_secret & F.regexp_like(c, F.lit("[A-F]")), F.substring(F.lit("ABCDEF"), F.pmod(number, F.lit(6)).cast("int") + 1, F.lit(1)))
         for pattern, letters in SCRIPTS.items():
             pick = pick.when(F.regexp_like(c, F.lit(pattern)), F.substring(F.lit(letters), F.pmod(number, F.lit(len(letters))).cast("int") + 1, F.lit(1)))
         return pick.otherwise(c)

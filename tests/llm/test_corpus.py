@@ -226,6 +226,14 @@ def test_surrogates(spark):
     assert found[3] == "clean 12" and found[4] is None
 
 
+def test_surrogates_of_neighbours_and_capitals(spark):
+    # Made-up personal data and a made-up secret.
+    rows = [(1, "+1 (826) 555-4081 190.137.223.204"), (2, "key 0123456789ABCDEF0123456789ABCDEF")]
+    one, two = sorted(replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect())
+    assert one.n_entities == 2 and "137.223.204" not in one.text and "555-4081" not in one.text
+    assert re.fullmatch("key [0-9A-F]{32}", two.text) and two.text != rows[1][1]
+
+
 @pytest.mark.parametrize("operator", [mark_exact_copies, drop_exact_copies, near_duplicates, drop_near_duplicates, copy_counts, mix_sources, judge_documents, keep_good_documents, repeated_runs, repeated_paragraphs])
 def test_empty_table(empty, operator):
     assert operator(empty).count() == 0
