@@ -1,63 +1,31 @@
-"""Repeated runs of lines, found by winnowing.
+"""Repeated lines, alone or in runs.
 
-Hashes of two lines in a row are the grams of a document. Of every two neighbouring
-grams the smaller is a fingerprint, so any run of three lines that occurs in two places
-has the same fingerprint in both. Positions are joined on fingerprints, and matches are
-extended both ways: a fingerprint with the lines next to it, up to the next
-fingerprint, is looked up in the same way. The first place of a run stays.
+Each line is looked up by its hash: its first place in the corpus stays, all later ones
+are deleted. A repeated run of any length is thus found whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensecov.llm.shared import WORD
 
-GRAM_LINES = 2
-WINDOW_GRAMS = 2
-
-
-def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Add ``starts``: for each window of grams, the place of its smallest one."""
-    grams = F.transform(
-        F.slice("lines", F.lit(1), F.greatest(F.size("lines") - (GRAM_LINES - 1), F.lit(0))),
-        lambda x, i: F.struct(F.xxhash64(F.slice(F.transform("lines", lambda y: y["hash"]), i + 1, F.lit(GRAM_LINES))).alias("gram"), i.alias("at")),
-    )
-    rows = rows.withColumn("grams", grams)
-    windows = F.greatest(F.size("grams") - (WINDOW_GRAMS - 1), F.least(F.size("grams"), F.lit(1)))
-    least = F.transform(F.slice("grams", F.lit(1), windows), lambda x, i: F.array_min(F.slice("grams", i + 1, F.lit(WINDOW_GRAMS)))["at"])
-    return rows.withColumn("starts", F.array_distinct(least)).drop("grams")
-
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document with lines to delete: id, lines (their sorted numbers, from 0).
 
-    Deleted are all runs of three or more lines that occur earlier in the corpus
-    (at a smaller id, or further up), and those runs of two that a fingerprint
-    meets. Lines without a word are passed over. Null texts have no lines; rows
+    Deleted are all lines that occur earlier in the corpus (at a smaller id, or
+    further up). Lines without a word are passed over. Null texts have no lines; rows
     without an id are left out; rows that repeat an id count as one place. Other
     columns are ignored.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n").alias("all"))
-    numbered = F.transform("all", lambda line, i: F.struct(F.when(F.regexp_like(line, F.lit(WORD)), F.xxhash64(line)).alias("hash"), i.alias("line")))
-    rows = rows.select("id", F.filter(numbered, lambda x: x["hash"].isNotNull()).alias("lines")).where(F.size("lines") >= GRAM_LINES)
-    rows = _fingerprints(rows)
-
-    # A fingerprint alone, and with one to WINDOW_GRAMS - 1 more lines before or after it.
-    spans = [(0, 0), *((more, 0) for more in range(1, WINDOW_GRAMS)), *((0, more) for more in range(1, WINDOW_GRAMS))]
-
-    def around(start: Column) -> Column:
-        return F.array(*[F.struct((start - before).alias("start"), F.lit(GRAM_LINES + before + after).alias("length")) for before, after in spans])
-
-    inside = F.filter(F.flatten(F.transform("starts", around)), lambda s: (s["start"] >= 0) & (s["start"] + s["length"] <= F.size("lines")))
-    runs = rows.withColumn("run", F.explode(inside)).withColumn("lines", F.slice("lines", F.col("run.start") + 1, F.col("run.length")))
-    runs = runs.select("id", F.transform("lines", lambda x: x["line"]).alias("at"), F.xxhash64(F.transform("lines", lambda x: x["hash"])).alias("key"))
-
-    place = F.struct("id", F.get("at", F.lit(0)).alias("line"))
-    firsts = runs.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(F.col("first") != F.col("last"))
-    later = runs.join(firsts.select("key", "first"), "key").where(place > F.col("first"))
-    return later.select("id", F.explode("at").alias("line")).groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines")).withColumnRenamed("id", id_col)
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line", "text"))
+    rows = rows.where(F.regexp_like("text", F.lit(WORD))).select("id", "line", F.xxhash64("text").alias("key"))
+    place = F.struct("id", "line")
+    firsts = rows.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("last")).where(F.col("first") != F.col("last"))
+    later = rows.join(firsts.select("key", "first"), "key").where(place > F.col("first"))
+    return later.groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines")).withColumnRenamed("id", id_col)
 
 
 def delete_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -189,7 +189,7 @@ def test_line_runs(spark):
         return found
 
     deleted = {(r.doc_id, line) for r in repeated_runs(table).collect() for line in r.lines}
-    assert covered(3) <= deleted <= covered(2)
+    assert deleted == covered(1)
     left = {r.doc_id: r.text for r in delete_repeated_runs(table).collect()}
     assert left == {i: "\n".join(x for p, x in enumerate(t) if (i, p) not in deleted) for i, t in texts.items()}
 
