@@ -1,6 +1,7 @@
 """Near-duplicate paragraphs across documents, by MinHash bands and exact Jaccard similarity.
 
-A paragraph is a line of at least 25 words. Equal paragraphs go on as one. Two others
+A paragraph is a line. Those under 25 words are compared with their neighbours as one
+passage, and each for itself with its equals. Equal paragraphs go on as one. Two others
 are alike if at least four fifths of all their five-word shingles are in both.
 Bands of MinHash values bring such paragraphs together: at a similarity of 0.8,
 one of twelve bands of four values agrees in 99.8 % of cases. Within a band the
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensecov.llm.components import components
@@ -24,6 +25,7 @@ from sensecov.llm.shared import settled, word_count, written
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 LEAST_WORDS = 25
+PASSAGE_LINES = 4  # short lines in a passage, on average
 BANDS = 12
 BAND_VALUES = 4
 
@@ -122,29 +124,53 @@ def _alike(paragraphs: DataFrame) -> DataFrame:
     return texts.repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks, "a long, b long")
 
 
+def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, lines): each long line alone, and short neighbours together; a line is number, n_words and text.
+
+    A passage of short lines ends after a line whose hash says so, hence at the same lines in every copy.
+    """
+    lines = F.transform(F.split(F.col(text_col).cast("string"), "\n"), lambda x, i: F.struct(i.alias("paragraph"), word_count(x).alias("n_words"), x.alias("text")))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.filter(lines, lambda x: x["n_words"] > 0).alias("all"))
+
+    def starts(x: Column, i: Column) -> Column:
+        above = F.get("all", i - 1)
+        return (i == 0) | (x["n_words"] >= LEAST_WORDS) | (above["n_words"] >= LEAST_WORDS) | (F.pmod(F.xxhash64(above["text"]), F.lit(PASSAGE_LINES)) == 0)
+
+    rows = rows.withColumn("starts", F.filter(F.transform("all", lambda x, i: F.when(starts(x, i), i)), lambda i: i.isNotNull()))
+    cut = F.transform("starts", lambda at, k: F.slice("all", at + 1, F.coalesce(F.get("starts", k + 1), F.size("all")) - at))
+    return rows.select("id", F.explode(cut).alias("lines"))
+
+
+def _repeated_short_lines(passages: DataFrame) -> DataFrame:
+    """(id, paragraph, n_words, kept) of short lines that equal an earlier one."""
+    lines = passages.select("id", F.explode("lines").alias("line")).where(F.col("line.n_words") < LEAST_WORDS)
+    lines = lines.select("id", "line.paragraph", "line.n_words", F.xxhash64("line.text").alias("node"))
+    place = F.struct("id", "paragraph")
+    firsts = lines.groupBy("node").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where(F.col("kept") != F.col("last"))
+    return lines.join(firsts, "node").where(place != F.col("kept")).select("id", "paragraph", "n_words", "kept")
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per paragraph to remove: id, paragraph (line number from 0), n_words, first_id, first_paragraph.
 
-    ``first_id`` and ``first_paragraph`` name the place of the group that stays:
-    the smallest id, then the smallest line number. Null and empty texts have no
-    paragraphs; rows without an id are left out. Rows that repeat an id and text
-    share their places, so nothing is removed for that. Other columns are ignored.
+    ``first_id`` and ``first_paragraph`` name the place that stays, for short lines
+    perhaps the start of their passage: the smallest id, then the smallest line
+    number. Null and empty texts have no paragraphs; rows without an id are left out.
+    Rows that repeat an id and text share their places, so nothing is removed for
+    that. Other columns are ignored.
     """
-    lines = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("paragraph", "text")
-    )
-    lines = lines.withColumn("n_words", word_count(F.col("text"))).where(F.col("n_words") >= LEAST_WORDS)
-    lines = lines.withColumn("node", F.xxhash64("text"))
-    place = F.struct("id", "paragraph")
-    distinct = written(lines.groupBy("node").agg(F.first("text").alias("text"), F.min(place).alias("first"), F.count("*").alias("n")))
+    passages = _passages(docs, id_col, text_col)
+    texts = passages.select("id", "lines", F.get("lines", F.lit(0))["paragraph"].alias("start"), F.array_join(F.transform("lines", lambda x: x["text"]), "\n").alias("text"))
+    texts = texts.withColumn("node", F.xxhash64("text"))
+    place = F.struct("id", F.col("start").alias("paragraph"))
+    distinct = written(texts.groupBy("node").agg(F.first("text").alias("text"), F.min(place).alias("first"), F.count("*").alias("n")))
     reached = components(_alike(distinct))
     grouped = distinct.select("node", "first", "n").join(reached, "node", "left")
     grouped = grouped.where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     removed = settled(grouped.join(firsts, "component").select("node", "kept"))
-    return (
-        lines.drop("text")
-        .join(removed, "node")
-        .where(place != F.col("kept"))
-        .select(F.col("id").alias(id_col), "paragraph", "n_words", F.col("kept.id").alias("first_id"), F.col("kept.paragraph").alias("first_paragraph"))
-    )
+    numbers = F.transform("lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["n_words"].alias("n_words")))
+    later = texts.select("id", "start", "node", numbers.alias("lines")).join(removed, "node").where(place != F.col("kept"))
+    later = later.select("id", F.explode("lines").alias("line"), "kept").select("id", "line.paragraph", "line.n_words", "kept")
+    found = later.unionByName(_repeated_short_lines(passages)).groupBy("id", "paragraph").agg(F.max("n_words").alias("n_words"), F.min("kept").alias("kept"))
+    return found.select(F.col("id").alias(id_col), "paragraph", "n_words", F.col("kept.id").alias("first_id"), F.col("kept.paragraph").alias("first_paragraph"))

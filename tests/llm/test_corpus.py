@@ -203,6 +203,15 @@ def test_paragraphs(spark):
     assert {(r.doc_id, r.paragraph, r.first_id) for r in found} == {(2, 1, 1), (4, 0, 1)}
 
 
+def test_paragraphs_of_short_lines(spark):
+    lines = [words(30 + i, 12) for i in range(40)]
+    near = [*lines[:20], lines[20][:-4] + "last", *lines[21:]]
+    rows = [(1, "\n".join(lines)), (2, words(13, 40) + "\n" + "\n".join(near)), (3, lines[5])]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    gone = {(r.doc_id, r.paragraph) for r in found}
+    assert len(gone) == len(found) and {(2, i + 1) for i in range(40) if i != 20} | {(3, 0)} <= gone <= {(2, i + 1) for i in range(40)} | {(3, 0)}
+
+
 def test_preferences(spark):
     turns = [("user", "Hi"), ("assistant", "Yes"), ("user", "More"), ("assistant", None)]  # made-up chat turns
     rows = [(1, turns[:2], [turns[0], ("assistant", "No")]), (2, turns, turns), (3, None, turns[:1])]
