@@ -74,6 +74,8 @@ class StudyConfig:
     core_streams: tuple[str, ...] = field(default=CORE_STREAMS)
     # Android app-usage times below this epoch (ms) are treated as unset.
     app_usage_floor_ms: int = 1696090012000
+    # Log rows timed before this epoch (s) were recorded while the phone's clock was reset.
+    clock_floor_s: float = 1_696_090_012.0
     # Characters of variable history kept when loading coaching exports.
     history_chars: int = 10_000
 

@@ -4,6 +4,8 @@ A study folder holds ``ios_log`` and ``android_log`` (one row per row of each
 uploaded SQLite log file), the survey exports ``ema_wave1`` and ``ema_wave2``,
 the coaching exports ``participant``, ``participant_variable`` and
 ``dialog_message``, and ``ingest_history`` (state of an earlier ingest run).
+Later app versions add ``ios_call_log`` and ``android_usage_log``, laid out like
+the two logs.
 """
 
 from __future__ import annotations
@@ -24,6 +26,9 @@ RAW_TABLES = (
     "ingest_history",
 )
 
+# Logs of later app versions, laid out like the two logs; a study may lack them.
+LATER_LOGS = ("ios_call_log", "android_usage_log")
+
 # Column layout of the two raw logs (one row per row of an uploaded SQLite log file).
 IOS_LOG_SCHEMA = (
     "source_file string, rowid bigint, event_time double, event_id int, event_data binary, device_id string, user_id string"
@@ -49,7 +54,7 @@ class StudyInputs:
         self.folder = folder
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_TABLES:
+        if name in RAW_TABLES or name in LATER_LOGS:
             return read_raw(self.spark, self.folder, name)
         raise AttributeError(name)
 
