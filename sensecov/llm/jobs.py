@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensecov.llm.bpe import encode_documents
+from sensecov.llm.divergence import source_divergence
 from sensecov.llm.exact_dedup import mark_exact_copies
+from sensecov.llm.language_id import identify_languages
 from sensecov.llm.line_dedup import repeated_runs
 from sensecov.llm.main_text import main_texts
 from sensecov.llm.mixing import copy_counts
 from sensecov.llm.paragraph_dedup import repeated_paragraphs
+from sensecov.llm.phrases import collocations
 from sensecov.llm.quality import judge_documents
 from sensecov.llm.shared import read_table
 from sensecov.llm.simhash import near_duplicates
@@ -66,3 +69,18 @@ def near_duplicate_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
     """Documents with personal data replaced; give a ``key`` of your own to keep the replacements secret."""
     return replace_personal_data(read_table(spark, folder, "documents"), key)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The best phrases of two to four words in each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source differs from other sources and from its language."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, as a network trained on labelled documents names it."""
+    return identify_languages(read_table(spark, folder, "documents"))
