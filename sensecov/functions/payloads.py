@@ -110,7 +110,7 @@ def repair_outcome(text: Column) -> Column:
 def is_json_scalar(text: Column) -> Column:
     """True when the text is one bare JSON scalar (string, number, boolean or null)."""
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", STRICT_JSON)
-    return F.coalesce((F.size(parsed) == 2) & ~F.ltrim(text).startswith("{") & ~F.ltrim(text).startswith("["), F.lit(False))
+    return F.coalesce((F.size(parsed) == 2) & ~text.rlike(r"^[ \t\r\n]*[\[{]"), F.lit(False))
 
 
 def json_scalar_text(text: Column) -> Column:

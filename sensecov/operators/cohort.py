@@ -6,7 +6,7 @@ and return tables; drawing is left to the caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensecov.config import DEFAULT, StudyConfig
@@ -135,3 +135,37 @@ def event_timeline(records: DataFrame, accounts: DataFrame) -> DataFrame:
     """Record times of registered accounts, labelled with their latest nickname."""
     each = records.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))))
     return each.join(accounts, "user_id").select("user_id", "nickname", "stream", F.col("ts").alias("timestamp"))
+
+
+def dropout_survival(period: DataFrame, accounts: DataFrame, sensed: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Share of people who still send core sensing data after each study day (Kaplan-Meier estimate).
+
+    A person's time ends on the last study day with data, 0 if there is none.
+    That is a dropout, unless the study was then over for them or the data end
+    before it was: such people count as at risk up to then, not as dropouts.
+    """
+    last_day = cfg.study_days
+    started = period.filter(F.col("start_date").isNotNull())
+    index = F.date_diff("day", "start_date") + 1
+    seen = (
+        started.join(accounts, "part_code_harm")
+        .join(sensed, "user_id")
+        .groupBy("part_code_harm")
+        .agg(F.max(F.when(index.between(1, last_day), index)).alias("last"), F.max("day").alias("newest"))
+    )
+    people = started.join(seen, "part_code_harm", "left").withColumn("last", F.coalesce("last", F.lit(0)))
+    # At most one row for each pair of a start date and a last day is left when all are looked at together.
+    kinds = people.groupBy("last", "start_date").agg(F.count(F.lit(1)).alias("n"), F.max("newest").alias("newest"))
+    newest = F.max("newest").over(Window.partitionBy())
+    still_in = (F.col("last") == last_day) | F.coalesce(F.date_add("start_date", last_day - 1) > newest, F.lit(True))
+    ends = kinds.withColumn("censored", still_in).groupBy(F.col("last").alias("day_index")).agg(
+        F.sum(F.when(~F.col("censored"), F.col("n"))).alias("dropped"), F.sum(F.when(F.col("censored"), F.col("n"))).alias("censored")
+    )
+    days = period.sparkSession.range(last_day + 1).select(F.col("id").cast("int").alias("day_index"))
+    curve = days.join(ends, "day_index", "left").fillna(0, ["dropped", "censored"])
+    later = Window.partitionBy().orderBy(F.desc("day_index"))
+    at_risk = F.sum(F.col("dropped") + F.col("censored")).over(later)
+    curve = curve.withColumn("at_risk", at_risk)
+    kept = F.when(F.col("at_risk") > 0, 1 - F.col("dropped") / F.col("at_risk")).otherwise(1.0)
+    survival = F.product(kept).over(Window.partitionBy().orderBy("day_index"))
+    return curve.select("day_index", "at_risk", "dropped", "censored", survival.alias("survival"))

@@ -78,14 +78,16 @@ def participant_gap_report(people: DataFrame, ov: Overview, hourly: DataFrame, p
     An hour missing on two accounts counts twice. Null where no account has
     started, or where no location attempt was made during the study.
     """
-    days = ov.accounts.join(hourly, "user_id").join(ping_gaps, ["user_id", "day"], "left")
+    days = ov.accounts.join(hourly, "user_id")
+    # Study periods of one account may overlap; its attempts of a day count once.
+    tried = days.select("part_code_harm", "user_id", "day").distinct().join(ping_gaps, ["user_id", "day"])
+    tried = tried.groupBy("part_code_harm").agg(F.sum("missing_gps_pings").alias("missing_gps_pings"))
     hours_of_day = LAST_DAYTIME_HOUR - FIRST_DAYTIME_HOUR + 1
     sums = days.groupBy("part_code_harm").agg(
         F.sum("hr_no_ps").alias("hr_no_ps"),
         F.round(F.sum("hr_no_ps") * 100 / (hours_of_day * F.count(F.lit(1))), 2).alias("hr_no_ps_pct"),
-        F.sum("missing_gps_pings").alias("missing_gps_pings"),
     )
-    return people.select("part_code_harm").join(sums, "part_code_harm", "left")
+    return people.select("part_code_harm").join(sums, "part_code_harm", "left").join(tried, "part_code_harm", "left")
 
 
 def survey_sensing_context(

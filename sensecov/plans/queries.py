@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from sensecov.config import DEFAULT, StudyConfig
 from sensecov.functions import payloads as P
 from sensecov.functions.timeconv import local_wallclock, seconds_to_instant
-from sensecov.operators import cohort, coverage, gaps, participants
+from sensecov.operators import cohort, contacts, coverage, gaps, participants, variables
 from sensecov.operators.branches import IOS_JSON_IDS, parse_envelope
 from sensecov.operators import tables as T
 from sensecov.operators.tables import normaliser_output
+from sensecov.plans.reuse import reuse
 from sensecov.plans.study import Study, report_of
 from sensecov.sources.raw import phone_envelope
 
@@ -299,6 +300,18 @@ def survey_sensing_context(spark: SparkSession, folder: str) -> DataFrame:
     return gaps.survey_sensing_context(s.overview, s.ema, s.core_records(s.cfg.core_streams), s.cfg)
 
 
+def survey_variable_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Coaching variables as they stood at each answered survey."""
+    s = Study(spark, folder)
+    return variables.survey_variable_values(s.overview, s.ema, s.inputs.participant_variable, s.cfg)
+
+
+def distinct_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Different Wi-Fi networks and Bluetooth devices near each account, per day and week."""
+    s = Study(spark, folder)
+    return contacts.distinct_contacts(reuse(contacts.daily_sketches(s.table("WIFI_SCANNED"), s.table("BLUETOOTH"), s.cfg)))
+
+
 def repair_participant_codes(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
     return participants.repair_participant_codes(s.participant, s.ema)
@@ -327,6 +340,13 @@ def dropout_curve(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.dropout_curve(cohort.covered_day_indices(Study(spark, folder).report))
 
 
+def dropout_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of people still sensed after each study day, with those still in the study as censored."""
+    s = Study(spark, folder)
+    sensed = coverage.sensed_days(coverage.day_table(s.env, s.cfg, s.cfg.core_streams), s.cfg)
+    return cohort.dropout_survival(s.period, s.overview.accounts, sensed, s.cfg)
+
+
 def event_timeline(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
     records = s.core_records(("ACTIVITY", "LOCATION", "BLUETOOTH"))

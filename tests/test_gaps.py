@@ -8,6 +8,8 @@ import pytest
 
 import brute
 from sensecov.operators import participants
+from sensecov.operators.gaps import participant_gap_report
+from sensecov.operators.report import Overview
 from sensecov.plans import queries as Q
 from sensecov.plans.study import Study
 
@@ -90,7 +92,7 @@ def test_gaps_per_participant(spark, case):
     want = {}
     for r in s.compliance.collect():
         days = [h for h in hourly if h.user_id in accounts[r.part_code_harm]]
-        tried = [pings[h.user_id, h.day][2] for h in days if (h.user_id, h.day) in pings]
+        tried = [pings[d][2] for d in {(h.user_id, h.day) for h in days} & set(pings)]
         missing = sum(h.hr_no_ps for h in days)
         want[r.part_code_harm] = (missing, pytest.approx(missing * 10 / len(days), abs=0.0051)) if days else (None, None)
         want[r.part_code_harm] += (sum(tried) if tried else None,)
@@ -98,6 +100,16 @@ def test_gaps_per_participant(spark, case):
     assert got == want
 
 
+def test_attempts_count_once_when_study_periods_overlap(spark):
+    day = dt.date(2024, 5, 1)
+    windows = spark.createDataFrame([("MC_0001_a", "MC_0001", "u"), ("MC_0001_b", "MC_0001", "u")], "part_code string, part_code_harm string, user_id string")
+    hourly = spark.createDataFrame([("u", day, 1, 4), ("u", day, 3, 4)], "user_id string, day date, day_index int, hr_no_ps int")
+    pings = spark.createDataFrame([("u", day, 3)], "user_id string, day date, missing_gps_pings bigint")
+    people = spark.createDataFrame([("MC_0001",), ("MC_0002",)], "part_code_harm string")
+    found = participant_gap_report(people, Overview(windows), hourly, pings).collect()
+    assert sorted(map(tuple, found)) == [("MC_0001", 8, 40.0, 3), ("MC_0002", None, None, None)]
+
+
 def test_sensing_before_surveys(spark, case):
     folder, out = case
     s = Study(spark, folder)

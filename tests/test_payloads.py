@@ -148,3 +148,9 @@ def test_only_real_lists_are_unpacked(spark):
         return F.transform(P.first_value_list(P.json_object(P.marked(t))), P.element_object)
 
     assert one_col(spark, texts, elements) == [[{"a": "1.0"}, None, None], None, [], None]
+
+
+def test_scalars_behind_white_space(spark):
+    texts = {' "a"': True, "\n1": True, "\t\r\n{}": False, '\n[1]': False, " {}": False, "null ": True, "1 2": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", P.is_json_scalar(F.col("t")).alias("s")).collect()
+    assert {r.t: r.s for r in rows} == texts
