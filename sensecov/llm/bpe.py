@@ -26,9 +26,28 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StringType, St
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
-# Words whose encoding a Python worker remembers, and as many pairs of tokens.
+# Words whose encoding a task remembers, and as many pairs of tokens and pieces of words.
 REMEMBERED_WORDS = 1 << 18
 
+# Tokenizers tell letters and numbers by Unicode 16. These ranges were assigned later, or not at all, and count as signs,
+# though the regex package may know them as letters or numbers.
+LATER_SIGNS = (
+    (0x558, 0x558), (0x58B, 0x58C), (0x88F, 0x88F), (0xC5C, 0xC5C), (0xCDC, 0xCDC), (0x208F, 0x208F), (0x209D, 0x209F),
+    (0xA7CE, 0xA7CF), (0xA7D2, 0xA7D2), (0xA7D4, 0xA7D4), (0xA7DD, 0xA7DD), (0xA7E2, 0xA7E2), (0xA7F1, 0xA7F1), (0xAB6C, 0xAB6D),
+    (0x107BB, 0x107BF), (0x10940, 0x10959), (0x10EC5, 0x10EC7), (0x10ED9, 0x10EEE), (0x11B0A, 0x11B0A), (0x11DB0, 0x11DDB),
+    (0x11DF1, 0x11DF1), (0x16EA0, 0x16EB8), (0x16EBB, 0x16ED3), (0x16FF2, 0x16FF3), (0x187F8, 0x187FF), (0x18CD6, 0x18CDA),
+    (0x18D09, 0x18D20), (0x18D80, 0x18DF2), (0x18E00, 0x19191), (0x191A0, 0x191D2), (0x1B123, 0x1B128), (0x1B168, 0x1B168),
+    (0x1D6A6, 0x1D6A6), (0x1DF1F, 0x1DF24), (0x1DF2B, 0x1DF81), (0x1DF90, 0x1DF96), (0x1DFCD, 0x1DFFF), (0x1E6C0, 0x1E6DE),
+    (0x1E6E0, 0x1E6E2), (0x1E6E4, 0x1E6E5), (0x1E6E7, 0x1E6ED), (0x1E6F0, 0x1E6F4), (0x1E6FE, 0x1E6FF), (0x2B73A, 0x2B73F),
+    (0x2B81E, 0x2B81E), (0x2CEA2, 0x2CEAD), (0x323B0, 0x33479), (0x3D000, 0x3FC3F),
+)
+# Capitals that Python does not know yet, with their small letters.
+LATER_CAPITALS = {
+    **{0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x19B},
+    **{c: c + 32 for c in range(0x10D50, 0x10D66)},
+    **{c: c + 27 for c in range(0x16EA0, 0x16EB9)},
+}
+
 # Control characters that Python's split takes for white space and tokenizers do not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -55,6 +74,7 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in definition["added_tokens"]}
         self.written = {number: token for token, number in [*vocabulary.items(), *self.special.items()]}
         self.pieces = regex.compile(definition["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.signs = dict.fromkeys((c for first, last in LATER_SIGNS for c in range(first, last + 1)), "§")
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
 
         self.ranks: dict[tuple[int, int], int] = {}
@@ -80,8 +100,18 @@ class WordTokenizer:
     def _encode_word(self, word: str) -> tuple[int, ...]:
         """Ids of what stands between white space: letters, digits and other signs are encoded apart."""
         if word.isalpha():
-            return self.encode_piece(word)
-        return tuple(chain.from_iterable(map(self.encode_piece, self.pieces.findall(word))))
+            return self._encode_piece(word)
+        if word.isascii():
+            pieces = self.pieces.findall(word)
+        else:
+            word = word.translate(LATER_CAPITALS)
+            pieces = [word[slice(*found.span())] for found in self.pieces.finditer(word.translate(self.signs))]
+        return tuple(chain.from_iterable(map(self.encode_piece, pieces)))
+
+    def forget(self) -> None:
+        """Give back the memory of remembered words."""
+        for remembered in (self.fits, self.encode_piece, self.encode_word):
+            remembered.cache_clear()
 
     def _symbols(self, token: str, letters: dict[str, int]) -> str:
         """A token as one character per byte; the last byte of a word counts from 256 on."""
@@ -165,14 +195,18 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, id_col:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                ids = [tokenizer.encode(text.as_py() or "") for text in part.column(1)]
-                packed = pa.array([np.array(found, "<u4").tobytes() for found in ids], pa.binary())
-                decoded = pa.array(map(tokenizer.decode, ids), pa.string())
-                columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), packed, decoded]
-                yield pa.RecordBatch.from_arrays(columns, [id_col, "ids", "packed", "decoded"])
+        try:
+            for batch in batches:
+                for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    part = batch.slice(start, ROWS_AT_ONCE)
+                    ids = [tokenizer.encode(text.as_py() or "") for text in part.column(1)]
+                    packed = pa.array([np.array(found, "<u4").tobytes() for found in ids], pa.binary())
+                    decoded = pa.array(map(tokenizer.decode, ids), pa.string())
+                    columns = [part.column(0), pa.array(ids, pa.list_(pa.int32())), packed, decoded]
+                    yield pa.RecordBatch.from_arrays(columns, [id_col, "ids", "packed", "decoded"])
+        finally:
+            # Spark keeps the process for later tasks, of other jobs too.
+            tokenizer.forget()
 
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string"))
     schema = StructType([rows.schema[0]]).add("ids", ArrayType(IntegerType())).add("packed", BinaryType()).add("decoded", StringType())

@@ -132,6 +132,10 @@ def test_tokens_equal_the_library(docs):
     texts = ["".join(draw.choices("aabcdehilnorstt's !?.1é🙂ñΣ\x1c", k=draw.randint(1, 25))) for _ in range(3000)]
     for text in [*texts, "<|endoftext|>x <|ENDOFTEXT|>", "a" * 40]:
         assert own.encode(text) == library.encode(text, add_special_tokens=False).ids
+    every = [f"a{chr(c)}a1" for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    lines = [" ".join(every[i : i + 500]) for i in range(0, len(every), 500)]
+    for line, found in zip(lines, library.encode_batch(lines, add_special_tokens=False)):
+        assert own.encode(line) == found.ids
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     for r in encode_documents(docs).collect():
         assert r.ids == library.encode(texts[r.doc_id], add_special_tokens=False).ids
