@@ -1,24 +1,27 @@
 """How the word use of a corpus's sources differs from each other and from their language.
 
 CountVectorizer turns documents into exact sparse count vectors, over all terms
-that enough documents of a language hold. Vectors are summed by source. Sources
-are then compared through the terms they hold; all terms that a source lacks
-share one smoothed value, so they need no rows.
+that enough documents hold. Vectors are summed by source. Only terms that a source
+holds have rows; those it lacks share one smoothed value, filled in where blocks
+of terms are compared.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensecov.llm.shared import settled
 
-# ASCII letters and all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Terms consist of ASCII letters and all characters beyond ASCII; this is what lies between them.
+BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
+BLOCK_TERMS = 20_000
 SHARE_UNITS, SMOOTHING = 1_000_000_000, 5
 
 
@@ -29,27 +32,28 @@ def _share(count: Column, total: Column, terms: Column) -> Column:
 
 
 def _term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, source, term, n) for kept terms that occur in a source, and (lang, term) of all kept ones.
+    """(lang, source, term, n) for kept terms that occur in a source, and each language's number of kept terms.
 
-    A term carries its language in front, so one vectorizer keeps a vocabulary for each.
+    A term that enough documents of a language hold is in enough documents
+    altogether, so one vocabulary serves all languages. The vectors then tell in
+    how many documents of its own language a term occurs.
     """
-    words = F.regexp_extract_all(F.translate("text", CAPITALS, SMALL), F.lit(TERM), 0)
-    terms = docs.select("lang", "source", F.transform(words, lambda w: F.concat("lang", F.lit("\n"), w)).alias("terms"))
+    # In plain ASCII the fast lower() changes the same letters.
+    is_ascii = F.length("text") == F.octet_length("text")
+    small = F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", CAPITALS, SMALL))
+    terms = docs.select("lang", "source", F.array_remove(F.split(small, BETWEEN_TERMS), "").alias("terms"))
     model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_documents, vocabSize=2**31 - 1).fit(terms)
-    spark = docs.sparkSession
-    written = F.col("written")
-    vocabulary = spark.createDataFrame(list(enumerate(model.vocabulary)), "place int, written string").select(
-        "place", F.substring_index(written, "\n", -1).alias("term"), F.substring(written, F.lit(1), F.length(written) - F.length(F.substring_index(written, "\n", -1)) - 1).alias("lang")
-    )
     vector = F.unwrap_udt("counts")
-    counted = (
+    counted = settled(
         model.transform(terms)
         .select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
         .groupBy("lang", "source", "place")
-        .agg(F.sum(F.col("n").cast("bigint")).alias("n"))
+        .agg(F.sum("n").cast("bigint").alias("n"), F.count("*").alias("documents"))
     )
-    vocabulary = settled(vocabulary)
-    return settled(counted.join(vocabulary.drop("lang"), "place").drop("place")), vocabulary.drop("place")
+    kept = counted.groupBy("lang", "place").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
+    vocabulary = docs.sparkSession.createDataFrame(list(enumerate(model.vocabulary)), "place int, term string")
+    kept = settled(kept.join(vocabulary, "place").select("lang", "place", "term"))
+    return settled(counted.join(kept, ["lang", "place"]).select("lang", "source", "term", "n")), kept.groupBy("lang").agg(F.count("*").alias("terms"))
 
 
 def source_divergence(
@@ -74,16 +78,14 @@ def source_divergence(
     """
     plain = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))]
     docs = docs.select(*plain)
-    counts, vocabulary = _term_counts(docs, min_documents)
-
-    kept = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"))
+    counts, kept = _term_counts(docs, min_documents)
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(kept, "lang", "left")
     groups = groups.fillna(0, ["total", "terms"])
     # The share of a term that a source lacks; without any terms there is nothing to share.
     groups = settled(groups.withColumn("absent", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms")))))
     shares = counts.join(groups, ["lang", "source"]).withColumn("p", _share(F.col("n"), F.col("total"), F.col("terms")))
-    shares = settled(shares.select("lang", "source", "term", "n", "p", "absent"))
+    shares = settled(shares.select("lang", "source", "term", "n", "p", "terms"))
     return _pairs(groups, shares).unionByName(_overused(groups, shares, top_terms))
 
 
@@ -93,30 +95,26 @@ def _ranked(rows: DataFrame, part: str) -> DataFrame:
 
 
 def _pairs(groups: DataFrame, shares: DataFrame) -> DataFrame:
-    """Distances of all pairs of sources, from the terms that either of them holds.
+    """Distances of all pairs of a language's sources, summed over blocks of its terms.
 
-    Every kept term adds the difference of the absent shares. Terms of one source
-    correct that as if the other lacked them; terms of both correct it again.
+    A block becomes a table of terms by sources, filled up with the shares of
+    absent terms. Every kept term occurs in some source, so all are in a block.
     """
-    ours = groups.select("lang", "source", "terms", F.col("absent").alias("a"))
-    theirs = groups.select("lang", F.col("source").alias("item"), F.col("absent").alias("b"))
-    pairs = ours.join(theirs, "lang").where("source != item")
-
-    one = shares.select("lang", "source", "p", F.col("absent").alias("a")).join(theirs, "lang").where("source != item")
-    one = one.groupBy("lang", "source", "item").agg(F.sum(F.abs(F.col("p") - F.col("b")) - F.abs(F.col("a") - F.col("b"))).alias("one"))
-    other = one.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), F.col("one").alias("other"))
-
-    left = shares.select("lang", "term", "source", "p", F.col("absent").alias("a"))
-    right = shares.select("lang", "term", F.col("source").alias("item"), F.col("p").alias("q"), F.col("absent").alias("b"))
-    p, q, a, b = map(F.col, "pqab")
-    again = F.abs(p - q) - F.abs(p - b) - F.abs(a - q) + F.abs(a - b)
-    both = left.join(right, ["lang", "term"]).where("source != item").groupBy("lang", "source", "item").agg(F.sum(again).alias("both"))
-
-    key = ["lang", "source", "item"]
-    joined = pairs.join(one, key, "left").join(other, key, "left").join(both, key, "left")
-    parts = [F.col("terms") * F.abs(F.col("a") - F.col("b")), F.col("one"), F.col("other"), F.col("both")]
-    value = sum((F.coalesce(x, F.lit(0)) for x in parts), F.lit(0)).cast("bigint")
-    return _ranked(joined.select(*key, value.alias("value")), "pair")
+    blocks = F.floor(F.col("terms") / BLOCK_TERMS) + 1
+    held = shares.select("lang", "source", "term", "p", F.pmod(F.xxhash64("term"), blocks).alias("block"))
+    sources = groups.select("lang", "source", "absent", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("block"))
+
+    def distances(held: pd.DataFrame, sources: pd.DataFrame) -> pd.DataFrame:
+        sources = sources.sort_values("source", ignore_index=True)
+        names, terms = sources["source"], pd.factorize(held["term"])[0]
+        table = np.repeat(sources["absent"].fillna(0).to_numpy(np.int64)[:, None], terms.max(initial=-1) + 1, axis=1)
+        table[pd.Index(names).get_indexer(held["source"]), terms] = held["p"]
+        found = [pd.DataFrame({"source": name, "item": names, "value": np.abs(table - row).sum(1)}) for name, row in zip(names, table)]
+        return pd.concat(found).assign(lang=sources["lang"][0])
+
+    schema = "lang string, source string, item string, value long"
+    parts = held.groupBy("lang", "block").cogroup(sources.groupBy("lang", "block")).applyInPandas(lambda a, b: distances(a, b)[["lang", "source", "item", "value"]], schema)
+    return _ranked(parts.where("source != item").groupBy("lang", "source", "item").agg(F.sum("value").alias("value")), "pair")
 
 
 def _overused(groups: DataFrame, shares: DataFrame, top_terms: int) -> DataFrame:
