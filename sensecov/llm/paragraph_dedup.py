@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sensecov.llm.components import components
 from sensecov.llm.shared import settled, word_count, written
@@ -32,6 +33,9 @@ BAND_VALUES = 4
 # Paragraphs of a band are compared in blocks of this many; those of a larger band meet in pairs of blocks.
 BLOCK = 1024
 
+# A bitmap of nodes takes 16 MB at most.
+BITMAP_BLOCK, BITMAP_BLOCKS = 32768, 4096
+
 # The hash family behind the MinHash values.
 _RANDOM = np.random.default_rng(20240304)
 _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) | np.uint64(1)
@@ -58,10 +62,10 @@ def band_keys(hashes: np.ndarray) -> list[int]:
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(node, text) to (node, bands)."""
+    """(node, place, text) to (node, place, bands)."""
     for batch in batches:
-        keys = [band_keys(shingles(text.as_py())) for text in batch.column(1)]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(keys, pa.list_(pa.int64()))], ["node", "bands"])
+        keys = [band_keys(shingles(text.as_py())) for text in batch.column(2)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["node", "place", "bands"])
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
@@ -109,18 +113,37 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links()
 
 
-def _alike(paragraphs: DataFrame) -> DataFrame:
-    """Links (a, b) among rows (node, text) whose components are those of all similar pairs that share a band."""
-    banded = settled(paragraphs.select("node", "text").mapInArrow(_banded, "node long, bands array<long>"))
-    members = banded.select("node", F.explode("bands").alias("band"))
+def _possibly_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose node has its bit set in a bitmap of the wanted nodes: all wanted ones and few others.
+
+    The bitmap is broadcast; it has BITMAP_BLOCKS blocks at most, whatever the number of nodes.
+    """
+    bit = F.pmod("node", F.lit(BITMAP_BLOCKS * BITMAP_BLOCK))
+    block, inside = F.floor(bit / BITMAP_BLOCK), bit % BITMAP_BLOCK
+    bitmap = wanted.groupBy(block.alias("part")).agg(F.bitmap_construct_agg(inside).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(inside, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("part", block).join(F.broadcast(bitmap), "part")
+    return marked.where(F.getbit(byte, inside.bitwiseAND(7).cast("int")) == 1).select(*rows.columns)
+
+
+def _alike(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) among nodes whose components are those of all similar pairs that share a band.
+
+    ``distinct`` holds node, bands and the first place of each; ``texts`` has node, place and text of every place.
+    Texts are fetched only for nodes that share a band with another.
+    """
+    members = distinct.select("node", F.explode("bands").alias("band"))
     # A band with one member links nothing. The members of a band of several blocks are
     # dealt over them, and every two blocks meet once.
     blocks = F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
     crowds = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", blocks)
-    members = members.join(crowds, "band").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    members = settled(members.join(crowds, "band"))
+    wanted = settled(members.select("node").distinct().join(distinct.select("node", "first"), "node"))
+    members = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     block = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block")
-    texts = members.select("node", block).join(paragraphs.select("node", "text"), "node").select("block", "node", "text")
+    texts = _possibly_in(texts, wanted).join(wanted, "node").where(F.col("place") == F.col("first")).select("node", "text")
+    texts = members.select("node", block).join(texts, "node").select("block", "node", "text")
     return texts.repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks, "a long, b long")
 
 
@@ -163,8 +186,11 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = passages.select("id", "lines", F.get("lines", F.lit(0))["paragraph"].alias("start"), F.array_join(F.transform("lines", lambda x: x["text"]), "\n").alias("text"))
     texts = texts.withColumn("node", F.xxhash64("text"))
     place = F.struct("id", F.col("start").alias("paragraph"))
-    distinct = written(texts.groupBy("node").agg(F.first("text").alias("text"), F.min(place).alias("first"), F.count("*").alias("n")))
-    reached = components(_alike(distinct))
+    placed = texts.select("node", place.alias("place"), "text")
+    schema = StructType([*placed.schema.fields[:2], StructField("bands", ArrayType(LongType()))])
+    banded = placed.mapInArrow(_banded, schema)
+    distinct = written(banded.groupBy("node").agg(F.first("bands").alias("bands"), F.min("place").alias("first"), F.count("*").alias("n")))
+    reached = components(_alike(distinct, placed))
     grouped = distinct.select("node", "first", "n").join(reached, "node", "left")
     grouped = grouped.where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("kept"))
