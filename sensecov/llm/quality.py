@@ -182,8 +182,11 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", limits: QualityLimits = QualityLimits()) -> DataFrame:
-    """The rows that pass every rule, all columns as they were."""
+    """The rows that pass every rule, all columns as they were.
+
+    Null and empty texts fail; repeated rows stay or go together.
+    """
     failed = _judged(docs, id_col, text_col, lang_col, limits).where(~F.col("kept"))
     failed = settled(failed.select(F.col("case").alias("failed_case")).distinct())
     failed = broadcast_if_small(failed, F.lit(48))
-    return docs.join(failed, F.array(*_case(text_col, lang_col)) == F.col("failed_case"), "left_anti")
+    return docs.join(failed, F.array(*_case(text_col, lang_col)) == failed["failed_case"], "left_anti")

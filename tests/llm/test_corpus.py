@@ -178,23 +178,34 @@ def test_main_text_of_loose_pages(spark):
     assert texts_of(spark, pages) == ["One", "Two", "Three", "4\n\nFour", "The fifth text"]
 
 
+def test_good_documents_keep_columns_of_any_name(spark):
+    rows = [(1, words(1, 60), "a", "x"), (2, "short", "a", "y"), (3, None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, failed_case string")
+    assert [(r.doc_id, r.failed_case) for r in keep_good_documents(table).collect()] == [(1, "x")]
+
+
 def test_line_runs(spark):
+    """Deleted are exactly the lines of runs with 20 words or more that occur earlier."""
     draw = random.Random(8)
-    texts = {i: [draw.choice("abcdefgh") for _ in range(draw.randint(0, 14))] for i in range(40)}
-    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
-    places = [(i, p) for i, t in texts.items() for p in range(len(t))]
-
-    def covered(run):
-        first, found = {}, set()
-        for i, p in places:
-            lines = tuple(texts[i][p : p + run])
-            if len(lines) == run and first.setdefault(lines, (i, p)) != (i, p):
-                found |= {(i, p + k) for k in range(run)}
-        return found
-
+    kinds = [words(60 + i, n) for i, n in enumerate((1, 2, 3, 5, 8, 9, 12, 25))] + ["", " \t"]
+    texts = {i: [draw.choice(kinds) for _ in range(draw.randint(0, 14))] for i in range(60)}
+    rows = [(i, "\n".join(t), "x", 1) for i, t in texts.items()] + [(None, kinds[-3], "x", 1), (99, None, "x", 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lines string, id int")
+
+    seen, expected = set(), set()
+    for i, lines in texts.items():
+        full = [p for p, line in enumerate(lines) if line.split()]
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                run = tuple(lines[p] for p in full[a : b + 1])
+                if run in seen and len(" ".join(run).split()) >= 20:
+                    expected |= {(i, p) for p in range(full[a], full[b + 1] if b + 1 < len(full) else full[b] + 1)}
+            # Runs count as seen from their first line on, so a run may overlap its own repeat.
+            seen |= {tuple(lines[p] for p in full[a : b + 1]) for b in range(a, len(full))}
     deleted = {(r.doc_id, line) for r in repeated_runs(table).collect() for line in r.lines}
-    assert deleted == covered(1)
+    assert deleted == expected
     left = {r.doc_id: r.text for r in delete_repeated_runs(table).collect()}
+    assert left.pop(99) is None and left.pop(None) == kinds[-3]
     assert left == {i: "\n".join(x for p, x in enumerate(t) if (i, p) not in deleted) for i, t in texts.items()}
 
 
