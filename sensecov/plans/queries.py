@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sensecov.config import DEFAULT, StudyConfig
 from sensecov.functions import payloads as P
 from sensecov.functions.timeconv import local_wallclock, seconds_to_instant
-from sensecov.operators import cohort, contacts, coverage, gaps, participants, variables
+from sensecov.operators import behaviour, cohort, contacts, coverage, gaps, participants, variables
 from sensecov.operators.branches import IOS_JSON_IDS, parse_envelope
 from sensecov.operators import tables as T
 from sensecov.operators.tables import normaliser_output
@@ -312,6 +312,13 @@ def distinct_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return contacts.distinct_contacts(reuse(contacts.daily_sketches(s.table("WIFI_SCANNED"), s.table("BLUETOOTH"), s.cfg)))
 
 
+def behaviour_day_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Movement, nearby devices and networks, and survey answers per participant and study day."""
+    s = Study(spark, folder)
+    sensors = [s.table(name) for name in ("LOCATION", "BLUETOOTH", "WIFI_CONNECTED")]
+    return behaviour.behaviour_day_table(s.overview, s.calendar, s.ema, *sensors, s.cfg)
+
+
 def repair_participant_codes(spark: SparkSession, folder: str) -> DataFrame:
     s = Study(spark, folder)
     return participants.repair_participant_codes(s.participant, s.ema)
