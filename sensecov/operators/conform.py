@@ -8,7 +8,7 @@ reason that applies, so one bad row never costs a whole file's stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # (column, type, nullable, max text length) per table; every table also has
@@ -44,6 +44,12 @@ def declared(table: str) -> list[tuple[str, str, bool, int | None]]:
     return [ACCOUNT, *SCHEMAS[table]]
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """A stored sensor table without rows."""
+    columns = [*KEY_COLUMNS[:2], *declared(table)]
+    return spark.createDataFrame([], ", ".join(f"{name} {type_name}" for name, type_name, *_ in columns) + ", batch_id int")
+
+
 def conform_table(df: DataFrame, table: str, strict: bool = True) -> DataFrame:
     """Fit ``df`` to the declared schema of ``table``; adds ``reject_reason`` (null when accepted).
 

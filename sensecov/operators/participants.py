@@ -33,20 +33,25 @@ OTHER_DIGITS = "⁰¹²³⁴⁵⁶⁷⁸⁹" + "₀₁₂₃₄₅₆₇₈₉"
 LOWER, UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def repair_participant_codes(participant: DataFrame, ema: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Every study code as written, the participant it names before and after repair, and its accounts and surveys.
+def repaired_code(text, cfg: StudyConfig = DEFAULT) -> F.Column:
+    """The participant a study code names once its usual slips are repaired; null when still malformed.
 
     Repair drops leading white space, makes a to z upper case and turns
     superscript, subscript and full-width digits into plain ones.
     """
+    plain = F.translate(F.regexp_replace(text, r"(?U)^\s+", ""), LOWER + OTHER_DIGITS, UPPER + "0123456789" * 3)
+    return harmonized_code(plain, cfg)
+
+
+def repair_participant_codes(participant: DataFrame, ema: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Every study code as written, the participant it names before and after repair, and its accounts and surveys."""
     accounts = participant.groupBy(F.col("nickname").alias("code")).agg(F.count_distinct("_id").alias("accounts"))
     surveys = ema.groupBy(F.col("participantCode").alias("code")).agg(F.count(F.lit(1)).alias("survey_rows"))
     codes = accounts.join(surveys, "code", "full").filter(F.col("code").isNotNull())
-    plain = F.translate(F.regexp_replace("code", r"(?U)^\s+", ""), LOWER + OTHER_DIGITS, UPPER + "0123456789" * 3)
     return codes.select(
         "code",
         harmonized_code(F.col("code"), cfg).alias("part_code_harm"),
-        harmonized_code(plain, cfg).alias("part_code_repaired"),
+        repaired_code(F.col("code"), cfg).alias("part_code_repaired"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("accounts", "survey_rows")],
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensecov.config import DEFAULT, StudyConfig
 from sensecov.operators import participants
-from sensecov.plans.ingest import new_store
+from sensecov.plans.ingest import new_store, write_export
 from sensecov.sources.exports import load_ema, read_export_csv, truncate_history
 
 EXPORT_FILES = ("ema_wave1", "ema_wave2", "participant", "participant_variable", "dialog_message")
@@ -63,7 +63,7 @@ def load_csv_exports(spark: SparkSession, folder: str, store: str | None = None,
         "dialog_message": files["dialog_message"],
     }
     for name, df in tables.items():
-        st.write_snapshot(df, "exports", name)
+        write_export(st, df, name, cfg)
     variables = st.read_snapshot("exports", "participant_variable")
     st.write_snapshot(participants.discharge_dates(variables), "exports", "discharge_dates")
     return reduce(DataFrame.unionByName, [completeness(st.read_snapshot("exports", name), name) for name in tables])

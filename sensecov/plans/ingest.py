@@ -25,6 +25,7 @@ from sensecov.config import ALL_TABLES, DEFAULT, StudyConfig
 from sensecov.functions.timeconv import seconds_to_instant
 from sensecov.operators import conform, participants
 from sensecov.operators.branches import parse_envelope
+from sensecov.operators.erasure import without_erased
 from sensecov.operators.quarantine import with_reasons
 from sensecov.operators.tables import BRANCHES, branches_of, dedupe_wifi_state, finish_table
 from sensecov.session import prepare, shared_dir
@@ -55,6 +56,11 @@ def new_store(spark: SparkSession, root: str | None = None) -> StudyStore:
     return StudyStore(spark, root)
 
 
+def write_export(store: StudyStore, df: DataFrame, name: str, cfg: StudyConfig = DEFAULT) -> None:
+    """Replace a survey or coaching snapshot, leaving out people who were erased from the store."""
+    store.write_snapshot(without_erased(df, name, store.read_snapshot("erased"), cfg), "exports", name)
+
+
 def choose_tables(streams) -> list[str]:
     """Validate table names (case and surrounding spaces ignored, repeats once)."""
     chosen = []
@@ -207,6 +213,7 @@ def ingest_batch(
     With ``only_pending`` off, every row is ingested: for callers that get each
     row once, while the rows of one log file may come in several batches.
 
+    Rows of accounts that were erased from the store are left out.
     Writes, in order: staged rows, each chosen sensor table, the quarantine,
     then the ledger. Rerunning a batch number overwrites that batch only.
     ``failed_files`` (ledger rows of files that could not be read) are added
@@ -214,6 +221,7 @@ def ingest_batch(
     """
     spark = store.spark
     tables = list(ALL_TABLES) if tables is None else tables
+    env = without_erased(env, "log", store.read_snapshot("erased"))
     filled = filled_tables(store, history, before_batch=batch_id) if only_pending else None
     if filled is None:
         # Every file is new to every table, no join needed.
@@ -283,10 +291,8 @@ def stored_counts(store: StudyStore, tables: list[str]) -> DataFrame:
     """``(source_file, table, batch_id, rows)``: rows that each file gave each stored table."""
     out = store.spark.createDataFrame([], "source_file string, table string, batch_id int, rows bigint")
     for t in tables:
-        df = store.read_table(t)
-        if df is not None:
-            counts = df.groupBy("source_file", F.lit(t).alias("table"), "batch_id").agg(F.count(F.lit(1)).alias("rows"))
-            out = out.unionByName(counts)
+        counts = store.read_table(t).groupBy("source_file", F.lit(t).alias("table"), "batch_id").agg(F.count(F.lit(1)).alias("rows"))
+        out = out.unionByName(counts)
     return out
 
 
@@ -406,7 +412,7 @@ def load_ema_table(spark: SparkSession, folder: str, store: str | None = None) -
     """Stack the survey exports and replace the store's survey table; returns the stacked rows."""
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    st.write_snapshot(load_ema([inp.ema_wave1, inp.ema_wave2]), "exports", "ema")
+    write_export(st, load_ema([inp.ema_wave1, inp.ema_wave2]), "ema")
     return st.read_snapshot("exports", "ema")
 
 
@@ -414,9 +420,9 @@ def load_coaching_exports(spark: SparkSession, folder: str, store: str | None =
     """Replace the coaching snapshots and the discharge dates; returns the loaded variables."""
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
-    st.write_snapshot(inp.participant, "exports", "participant")
-    st.write_snapshot(truncate_history(inp.participant_variable, cfg), "exports", "participant_variable")
-    st.write_snapshot(inp.dialog_message, "exports", "dialog_message")
+    write_export(st, inp.participant, "participant", cfg)
+    write_export(st, truncate_history(inp.participant_variable, cfg), "participant_variable", cfg)
+    write_export(st, inp.dialog_message, "dialog_message", cfg)
     variables = st.read_snapshot("exports", "participant_variable")
     st.write_snapshot(participants.discharge_dates(variables), "exports", "discharge_dates")
     return variables
@@ -425,11 +431,11 @@ def load_coaching_exports(spark: SparkSession, folder: str, store: str | None =
 def discharge_dates_table(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Write the discharge-dates table and return it."""
     st = new_store(spark, store)
-    st.write_snapshot(participants.discharge_dates(StudyInputs(spark, folder).participant_variable), "exports", "discharge_dates")
+    variables = without_erased(StudyInputs(spark, folder).participant_variable, "participant_variable", st.read_snapshot("erased"))
+    st.write_snapshot(participants.discharge_dates(variables), "exports", "discharge_dates")
     return st.read_snapshot("exports", "discharge_dates")
 
 
-
 def ingest_raw_folder(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Ingest uploaded SQLite log files below ``root`` that are not yet ``ok`` in the store.
 

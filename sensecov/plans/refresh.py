@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensecov.config import COVERAGE_STREAMS, DEFAULT, StudyConfig
 from sensecov.operators import coverage
-from sensecov.plans.ingest import ingest_batch, log_envelope, new_store
+from sensecov.plans.ingest import ingest_batch, log_envelope, new_store, write_export
 from sensecov.plans.reuse import reuse
 from sensecov.plans.study import Study
 from sensecov.session import prepare
@@ -19,8 +19,6 @@ def report_from_store(store: StudyStore, cfg: StudyConfig = DEFAULT) -> Study:
     """A study whose sensing comes from the store's sensor tables and exports."""
     tables = {t: store.read_table(t) for t in COVERAGE_STREAMS}
     records = coverage.table_records(tables)
-    if records is None:
-        raise ValueError(f"store {store.root} holds no sensor table")
     days = reuse(coverage.days_of_records(records, cfg))
     return Study(
         store.spark,
@@ -44,8 +42,8 @@ def refresh_participant_report(
     st = new_store(spark, store)
     inp = StudyInputs(spark, folder)
     ingest_batch(st, log_envelope(inp), st.next_batch_id())
-    st.write_snapshot(load_ema([inp.ema_wave1, inp.ema_wave2]), "exports", "ema")
-    st.write_snapshot(inp.participant, "exports", "participant")
+    write_export(st, load_ema([inp.ema_wave1, inp.ema_wave2]), "ema")
+    write_export(st, inp.participant, "participant")
     study = report_from_store(st, cfg)
     st.write_snapshot(study.windows, "overview")
     study.windows = st.read_snapshot("overview")

@@ -6,6 +6,7 @@ Layout under the store root::
     quarantine/batch_id=<n>/...        rejected log rows with a reason
     ledger/batch_id=<n>/...            one row per ingested log file
     exports/<name>/v=<version>/...     survey and coaching snapshots; the newest version is current
+    erased/v=<version>/...             accounts and people whose rows are never stored again
     staging/batch_id=<n>/...           routed log rows of a batch, read once per table
 
 Appends are exactly-once for a single writer: a batch number is derived from
@@ -24,6 +25,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensecov.operators.conform import empty_table
+
 
 class StudyStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -44,8 +47,10 @@ class StudyStore:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(*parts))
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
 
-    def read_table(self, table: str) -> DataFrame | None:
-        return self.read("tables", table)
+    def read_table(self, table: str) -> DataFrame:
+        """A sensor table; one that was never written reads as empty, with its declared columns."""
+        stored = self.read("tables", table)
+        return empty_table(self.spark, table) if stored is None else stored
 
     def write_batch(self, df: DataFrame, batch_id: int, *parts: str) -> None:
         """Write ``df`` as partition ``batch_id`` of a table, replacing only that partition, also by no rows."""

@@ -41,7 +41,7 @@ def ledger_dict(df):
 
 
 def table_counts(store):
-    return {t: (store.read_table(t).count() if store.read_table(t) is not None else 0) for t in ("LOCATION", "WIFI_STATE", "DEVICE_INFO", "SMS")}
+    return {t: store.read_table(t).count() for t in ("LOCATION", "WIFI_STATE", "DEVICE_INFO", "SMS")}
 
 
 def test_full_ingest_ledger_and_rerun(spark, small):
@@ -83,7 +83,7 @@ def test_selected_streams(spark, small):
     counts = {r.table: r.rows for r in I.ingest_selected_streams(spark, small, streams=[" location", "SCREEN", "screen"], store=root).collect()}
     assert set(counts) == {"LOCATION", "SCREEN"}
     store = StudyStore(spark, root)
-    assert store.read_table("BLUETOOTH") is None
+    assert store.read_table("BLUETOOTH").count() == 0 and "bt_address" in store.read_table("BLUETOOTH").columns
     assert counts["LOCATION"] == store.read_table("LOCATION").count()
 
 
