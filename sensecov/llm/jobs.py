@@ -66,8 +66,8 @@ def near_duplicate_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_paragraphs(read_table(spark, folder, "documents"))
 
 
-def personal_data_surrogates(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """Documents with personal data replaced; give a ``key`` of your own to keep the replacements secret."""
+def personal_data_surrogates(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Documents with personal data replaced. Whoever knows the key can tell which surrogate an entity got."""
     return replace_personal_data(read_table(spark, folder, "documents"), key)
 
 

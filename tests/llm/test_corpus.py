@@ -246,7 +246,7 @@ def test_surrogates(spark):
     mails = [re.search(r"\S+@[\w.]+\.com", found[i])[0] for i in (1, 2)]
     assert mails[0] == mails[1] != "jo.x@mail.example.com"
     assert re.search(r"\+1 \(\d{3}\) \d{3}-\d{4}", found[1]) and "555-3798" not in found[1]
-    assert re.search(r"Mrs [A-Z][a-z]{3}a", found[2]) and "10.2.3.4" not in found[2]
+    assert re.search(r"Mrs (?!Maria)[A-Z][a-z]{3}a", found[2]) and "10.2.3.4" not in found[2]
     assert found[3] == "clean 12" and found[4] is None
 
 
@@ -258,6 +258,43 @@ def test_surrogates_of_neighbours_and_capitals(spark):
     assert re.fullmatch("key [0-9A-F]{32}", two.text) and two.text != rows[1][1]
 
 
+def test_surrogates_of_names(spark):
+    # Made-up people. Each part of a name has one surrogate, in all documents and with or without a title.
+    rows = [
+        (1, "Mrs Maria Lopez met Herr Dr. Jörg Müller-Schmidt. Maria Lopez left; Schmidts Haus, Müller."),
+        (2, "Mrs Lopez and Señora María de la Cruz; Ms Анна Петрова. London"),
+        (3, "Maria stays where no title names her"),
+        (4, " ".join(f"Mr {a}{b}" for a in "BCDFGHKLMNPRSTVZ" for b in "aeiou")),
+    ]
+    found = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    one = re.fullmatch(r"Mrs (\w+a) (\w+z) met Herr Dr\. (\w+g) (\w+r)-(\w+t)\. (\w+) (\w+) left; (\w+)s Haus, (\w+)\.", found[1]).groups()
+    assert one[:2] == one[5:7] and (one[4], one[3]) == one[7:] and not {"Maria", "Lopez", "Jörg", "Müller", "Schmidt"} & set(one)
+    assert found[2].startswith(f"Mrs {one[1]} and Señora ") and re.search(r" \w+a de la \w+z; Ms [А-Я][а-я]+а [А-Я][а-я]+а\. London$", found[2])
+    assert "Cruz" not in found[2] and "Петрова" not in found[2] and found[3] == rows[2][1]
+    # Eighty short names, more than the surrogates of their length: all differ, and none is another's real name.
+    short, real = found[4].replace("Mr ", "").split(), rows[3][1].replace("Mr ", "").split()
+    assert len(set(short)) == len(real) and not set(short) & set(real)
+
+
+def test_surrogates_of_accounts_and_national_phones(spark):
+    # Made-up bank accounts and phone numbers, and numbers that are neither.
+    private = ["DE89 3704 0044 0532 0130 00", "GB29NWBK60161331926819", "NO93 8601 1117 947", "(826) 555-4081", "826-555-4081", "030 12345678", "0171-2345678"]
+    plain = ["05-12-2024", "2024-12-05 10:11", "1000 2000", "007 12", "MC_0001", "3.1415926"]
+    rows = list(enumerate(f"see {x}, then" for x in private + plain))
+    found = [r.text for r in sorted(replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect())]
+    for text, new in zip(private, found):
+        shape = re.sub("[0-9]", "0", re.sub("(?<!^)[A-Z]", "A", text))
+        assert re.sub("[0-9]", "0", re.sub("(?<!^)[A-Z]", "A", new[4:-6])) == shape and text[-4:] not in new
+    assert found[len(private) :] == [text for _, text in rows[len(private) :]]
+
+
 @pytest.mark.parametrize("operator", [mark_exact_copies, drop_exact_copies, near_duplicates, drop_near_duplicates, copy_counts, mix_sources, judge_documents, keep_good_documents, repeated_runs, repeated_paragraphs])
 def test_empty_table(empty, operator):
     assert operator(empty).count() == 0
+
+
+def test_empty_tables_of_other_columns(empty, spark):
+    assert replace_personal_data(empty, "key").count() == 0
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+    turns = "array<struct<role:string,text:string>>"
+    assert format_preferences(spark.createDataFrame([], f"conv_id long, chosen {turns}, rejected {turns}")).count() == 0
