@@ -100,6 +100,15 @@ def with_reasons(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The log rows with a reason; each payload is parsed once.
+
+    Exploding the reason drops rows without one. A filter on it would be moved below
+    the parsing, which then runs for the filter and again for the rows.
+    """
     return with_reasons(parsed).select(
-        "source_file", F.col("row_idx").alias("rowid"), "os", "event_id", F.col("reject_reason").alias("reason")
-    ).filter(F.col("reason").isNotNull())
+        "source_file",
+        F.col("row_idx").alias("rowid"),
+        "os",
+        "event_id",
+        F.explode(F.array_compact(F.array("reject_reason"))).alias("reason"),
+    )
