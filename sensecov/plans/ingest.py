@@ -18,15 +18,15 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensecov.config import ALL_TABLES, DEFAULT, StudyConfig
 from sensecov.functions.timeconv import seconds_to_instant
 from sensecov.operators import conform, participants
-from sensecov.operators.branches import parse_envelope
+from sensecov.operators.branches import cols_of, parse_envelope
 from sensecov.operators.erasure import without_erased
-from sensecov.operators.quarantine import with_reasons
+from sensecov.operators.quarantine import with_reasons, yields_rows
 from sensecov.operators.tables import BRANCHES, branches_of, dedupe_wifi_state, finish_table
 from sensecov.session import prepare, shared_dir
 from sensecov.sources.exports import load_ema, truncate_history
@@ -39,7 +39,8 @@ LEDGER_SCHEMA = (
     "first_event timestamp, last_event timestamp, status string"
 )
 LEDGER_COLUMNS = ("source_file", "os", "account", "rows", "rows_used", "first_event", "last_event", "status")
-_USED_BRANCHES = [b for b in BRANCHES if b.table != "DEVICE_INFO"]
+# Wi-Fi states count as used after exact repeats are gone; device descriptions never do.
+_USED_BRANCHES = [b for b in BRANCHES if b.table != "DEVICE_INFO" and b.name != "ios_wifi_state"]
 
 
 def log_envelope(inp: StudyInputs, os: str | None = None) -> DataFrame:
@@ -126,8 +127,21 @@ def missing_tables(env: DataFrame, filled: DataFrame | None, tables: list[str])
     )
 
 
-def route_rows(env: DataFrame) -> DataFrame:
-    """Envelope rows with one array of output rows per normaliser and a reject reason."""
+def table_bits(tables: Column) -> Column:
+    """A list of table names as one number with a bit per table, which staged rows carry cheaply."""
+    bits = [F.when(F.array_contains(tables, t), F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(ALL_TABLES)]
+    return sum(bits[1:], bits[0]).cast("bigint")
+
+
+def has_table(bits: Column, table: str) -> Column:
+    return bits.bitwiseAND(F.lit(1 << ALL_TABLES.index(table)).cast("bigint")) != 0
+
+
+def route_rows(env: DataFrame, tables: list[str]) -> DataFrame:
+    """Envelope rows with a reject reason, whether a table uses them, and the output rows for ``tables``.
+
+    There is one array of output rows per normaliser. Those of Wi-Fi states are always kept, for the ledger.
+    """
     r = with_reasons(parse_envelope(env))
     return r.select(
         "source_file",
@@ -140,7 +154,8 @@ def route_rows(env: DataFrame) -> DataFrame:
         "reject_reason",
         "missing",
         "again",
-        *[b.name for b in BRANCHES],
+        yields_rows(cols_of(r), _USED_BRANCHES).alias("used"),
+        *[b.name for b in BRANCHES if b.table in tables or b.name == "ios_wifi_state"],
     )
 
 
@@ -154,17 +169,12 @@ def ledger_rows(staged: DataFrame) -> DataFrame:
     A file read again for further tables counts no rows this time, so the rows
     of a file's entries add up to the file (see :func:`merged_ledger`).
     """
-    used_any = None
-    for b in _USED_BRANCHES:
-        if b.name == "ios_wifi_state":
-            continue
-        flag = F.coalesce(F.size(F.col(b.name)), F.lit(0)) > 0
-        used_any = flag if used_any is None else used_any | flag
     new = ~F.col("again")
     per_file = staged.groupBy("source_file", "os").agg(
         F.count_if(new).alias("rows"),
-        F.count_if(new & used_any).alias("used_other"),
-        F.first("missing").alias("tables"),
+        F.count_if(new & F.col("used")).alias("used_other"),
+        # The same for all rows of a file; a number, so that Spark need not sort the rows to aggregate them.
+        F.max("missing").alias("missing"),
         F.min("epoch_s").alias("e0"),
         F.max("epoch_s").alias("e1"),
     )
@@ -181,7 +191,7 @@ def ledger_rows(staged: DataFrame) -> DataFrame:
         seconds_to_instant(F.col("e0")).alias("first_event"),
         seconds_to_instant(F.col("e1")).alias("last_event"),
         F.lit("ok").alias("status"),
-        "tables",
+        F.array_compact(F.array(*[F.when(has_table(F.col("missing"), t), F.lit(t)) for t in ALL_TABLES])).alias("tables"),
     )
 
 
@@ -226,14 +236,16 @@ def ingest_batch(
     if filled is None:
         # Every file is new to every table, no join needed.
         nothing = env.select("source_file").isEmpty()
-        batch_env = env.withColumn("missing", F.array(*[F.lit(t) for t in tables])).withColumn("again", F.lit(False))
+        batch_env = env.withColumn("missing", table_bits(F.array(*[F.lit(t) for t in tables]))).withColumn("again", F.lit(False))
     else:
-        todo = missing_tables(env, filled, tables)
+        # Written first: Spark then knows the size of this list of files, and log rows stay where they are if it is small.
+        store.write_batch(missing_tables(env, filled, tables), batch_id, "pending")
+        todo = spark.read.parquet(store.path("pending", f"batch_id={batch_id}"))
         # At most one row per table name.
         wanted = {r.t for r in todo.select(F.explode("missing").alias("t")).distinct().collect()}
         tables = [t for t in tables if t in wanted]
         nothing = not tables
-        batch_env = env.join(todo, "source_file")
+        batch_env = env.join(todo.withColumn("missing", table_bits(F.col("missing"))), "source_file")
     if nothing:
         if failed_files is None or failed_files.isEmpty():
             return spark.createDataFrame([], LEDGER_SCHEMA)
@@ -241,11 +253,11 @@ def ingest_batch(
         failed = failed_files.withColumn("tables", no_tables).withColumn("recorded_at", F.current_timestamp())
         store.write_batch(failed, batch_id, "ledger")
         return store.ledger().filter(F.col("batch_id") == batch_id).select(*LEDGER_COLUMNS)
-    store.write_batch(route_rows(batch_env), batch_id, "staging")
+    store.write_batch(route_rows(batch_env, tables), batch_id, "staging")
     staged = spark.read.parquet(store.path("staging", f"batch_id={batch_id}"))
 
     def checked(table: str) -> DataFrame:
-        lacking = staged.filter(F.array_contains("missing", table))
+        lacking = staged.filter(has_table(F.col("missing"), table))
         branch_rows = {b.name: staged_branch(lacking, b.name) for b in branches_of(table)}
         return conform.conform_table(finish_table(table, branch_rows, lacking), table, strict=False)
 
@@ -256,15 +268,18 @@ def ingest_batch(
     ]
     checked_tables = {t: checked(t) for t in tables}
 
-    def write_table(table: str) -> None:
-        accepted, _ = conform.split_conformed(checked_tables[table])
+    def write_table(table: str) -> bool:
+        """Write the accepted rows; tells whether any were refused."""
+        refused = Observation()
+        accepted, _ = conform.split_conformed(checked_tables[table].observe(refused, F.count("reject_reason").alias("rows")))
         store.write_batch(accepted, batch_id, "tables", table)
+        return refused.get["rows"] > 0
 
     # Tables are independent jobs over the staged rows; running a few at once
     # keeps the cluster busy while small tables finish.
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        list(pool.map(write_table, tables))
-    for table in tables:
+        with_refused = [t for t, refused in zip(tables, pool.map(write_table, tables)) if refused]
+    for table in with_refused:
         _, refused = conform.split_conformed(checked_tables[table])
         rejected.append(
             refused.select(

@@ -7,6 +7,7 @@ Layout under the store root::
     ledger/batch_id=<n>/...            one row per ingested log file
     exports/<name>/v=<version>/...     survey and coaching snapshots; the newest version is current
     erased/v=<version>/...             accounts and people whose rows are never stored again
+    pending/batch_id=<n>/...           log files a batch reads, with the tables they lack
     staging/batch_id=<n>/...           routed log rows of a batch, read once per table
 
 Appends are exactly-once for a single writer: a batch number is derived from

@@ -54,3 +54,23 @@ def test_each_table_reads_only_its_staged_column(spark, small):
     plan = plan_of(I.staged_branch(staged, "ios_location"))
     schema = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
     assert "ios_location" in schema and "android_location" not in schema and "ios_bluetooth" not in schema
+
+
+def test_rejected_rows_parse_each_payload_once(spark, small):
+    from sensecov.plans import ingest as I
+
+    plan = I.quarantine_rejected_rows(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if re.match(r"[ :+-]*Filter ", line)]
+    assert not any("from_json" in line for line in filters)
+
+
+def test_ingest_of_chosen_tables_stages_only_theirs_and_counts_files_without_sorting(spark, small):
+    import tempfile
+
+    from sensecov.plans import ingest as I
+
+    root = tempfile.mkdtemp(prefix="sensecov-store-")
+    I.ingest_selected_streams(spark, small, streams=["SCREEN"], store=root)
+    staged = spark.read.parquet(f"{root}/staging/batch_id=0")
+    assert "android_screen" in staged.columns and "android_location" not in staged.columns
+    assert "SortAggregate" not in plan_of(I.ledger_rows(staged))
