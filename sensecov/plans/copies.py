@@ -13,10 +13,22 @@ from sensecov.plans.ingest import WRITE_THREADS, ingest_batch, log_envelope, new
 from sensecov.session import prepare
 from sensecov.sources.raw import StudyInputs
 
+# Records that one task compares at most, unless more of them are copies of each other.
+TASK_ROWS = 500_000
+
 # Where a record was found; copies differ in these columns only.
 ORIGIN = ("source_file", "rowid", "item")
 
 
+def deal_by_content(records: DataFrame, task_rows: int) -> DataFrame:
+    """Records with all copies in one partition, in as many partitions as their number asks for.
+
+    Merging sorts each partition, so a task's memory stays the same however many records there are.
+    """
+    content = [c for c in records.columns if c not in ORIGIN and c != "copies"]
+    return records.repartition(records.count() // task_rows + 1, *content)
+
+
 def merge_copies(records: DataFrame) -> DataFrame:
     """One record for each set of copies, from the first place it was found, and their number ``copies``."""
     origin = [c for c in ORIGIN if c in records.columns]
@@ -36,7 +48,8 @@ def deduplicate_sensor_tables(spark: SparkSession, folder: str, store: str | Non
     ingest_batch(st, log_envelope(StudyInputs(spark, folder)), st.next_batch_id(), tables=list(COVERAGE_STREAMS))
 
     def write(table: str) -> DataFrame:
-        st.write_snapshot(merge_copies(st.read_table(table).drop("batch_id")), "deduplicated", table)
+        records = st.read_table(table).drop("batch_id")
+        st.write_snapshot(merge_copies(deal_by_content(records, TASK_ROWS)), "deduplicated", table)
         return st.read_snapshot("deduplicated", table).agg(
             F.lit(table).alias("table"),
             F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("rows"),

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import brute
 from sensecov.operators.tables import BY_NAME
 from sensecov.config import COVERAGE_STREAMS
-from sensecov.plans.copies import deduplicate_sensor_tables, merge_copies
+from sensecov.plans.copies import deal_by_content, deduplicate_sensor_tables, merge_copies
 
 
 def test_copies_are_merged(spark, odd):
@@ -30,3 +30,10 @@ def test_merging_twice_changes_nothing(spark):
     once = merge_copies(spark.createDataFrame(rows, "source_file string, rowid bigint, user_id string, v double"))
     assert sorted(map(tuple, once.select("source_file", "rowid", "copies").collect())) == [("f", 1, 2), ("f", 2, 1)]
     assert merge_copies(once).count() == 2
+
+
+def test_copies_share_a_partition_and_partitions_stay_small(spark):
+    rows = spark.range(2000).selectExpr("'f' AS source_file", "id AS rowid", "CAST(id % 500 AS string) AS user_id")
+    parts = [{r.user_id for r in part} for part in deal_by_content(rows, 100).rdd.glom().collect()]
+    assert len(parts) == 21
+    assert sum(map(len, parts)) == 500
