@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensecov.config import ALL_TABLES, DEFAULT, StudyConfig
 from sensecov.operators.erasure import inactive_people, owners_of, without_erased
 from sensecov.plans.ingest import WRITE_THREADS, ingest_phone_logs, load_coaching_exports, load_ema_table, new_store
+from sensecov.session import prepare
 from sensecov.sources.store import StudyStore
 
 EXPORTS = {"EMA": "ema", "participant": "participant", "participant_variable": "participant_variable", "dialog_message": "dialog_message"}
@@ -31,7 +32,7 @@ def erase_people(store: StudyStore, people: DataFrame, target: StudyStore, cfg:
     make them anew. The ledger is written last: a folder without one is
     incomplete. The old store stays as it was, for its owner to remove once the new one is in use.
     """
-    spark = store.spark
+    spark = prepare(store.spark)
     if target.ledger() is not None:
         raise ValueError(f"{target.root} already holds a store")
     erased = owners_of(people, store.read_snapshot("exports", "participant"), cfg)

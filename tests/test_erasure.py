@@ -9,6 +9,7 @@ from sensecov.config import ALL_TABLES
 from sensecov.operators.erasure import inactive_people, owners_of, without_erased
 from sensecov.plans import ingest as I
 from sensecov.plans.erasure import EXPORTS, erase_participants, erase_people
+from sensecov.session import prepare
 from sensecov.sources.store import StudyStore
 
 
@@ -77,3 +78,7 @@ def test_erased_people_are_gone_and_stay_away(spark, small):
     everyone = spark.createDataFrame([(p,) for p in people], "person string")
     again = erase_people(new, everyone, StudyStore(spark, scratch()))
     assert {r.erased for r in again.collect()} == {0}
+
+
+def test_stores_are_copied_without_sorting_rows_by_batch(spark):
+    assert int(prepare(spark).conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
