@@ -1,27 +1,31 @@
 """How the word use of a corpus's sources differs from each other and from their language.
 
-CountVectorizer turns documents into exact sparse count vectors, over all terms
-that enough documents hold. Vectors are summed by source. Only terms that a source
+Terms are counted for batches of documents at once, then summed by source. A
+language keeps those that enough of its documents hold. Only terms that a source
 holds have rows; those it lacks share one smoothed value, filled in where blocks
 of terms are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizer
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensecov.llm.shared import settled
 
-# Terms consist of ASCII letters and all characters beyond ASCII; this is what lies between them.
-BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Terms consist of ASCII letters and all characters beyond ASCII. Byte by byte, this makes
+# capitals small and puts a space for all that lies between terms.
+TERM_BYTES = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)).lower()
+PORTION = 2000  # documents whose terms are held in memory at once
 MIN_DOCUMENTS = 30
 TOP_TERMS = 50
-BLOCK_TERMS = 20_000
+BLOCK_TERMS = 5_000
 SHARE_UNITS, SMOOTHING = 1_000_000_000, 5
 
 
@@ -31,29 +35,35 @@ def _share(count: Column, total: Column, terms: Column) -> Column:
     return 1 + F.call_function("div", part, (total + SMOOTHING * terms).cast("decimal(20,0)"))
 
 
-def _term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
-    """(lang, source, term, n) for kept terms that occur in a source, and each language's number of kept terms.
+def _portion_counts(docs: pa.RecordBatch) -> pa.Table:
+    """(lang, source, text) to (lang, source, term, n, documents)."""
+    plain = [text.translate(TERM_BYTES) for text in docs["text"].cast(pa.binary()).to_pylist()]
+    split = pc.ascii_split_whitespace(pa.array(plain, pa.binary()).view(pa.string()))
+    words = split.flatten().dictionary_encode()
+    in_document = pa.table({"row": pc.list_parent_indices(split), "term": words.indices}).group_by(["row", "term"], use_threads=False)
+    counts = in_document.aggregate([([], "count_all")])
+    counts = pa.table({"lang": docs["lang"].take(counts["row"]), "source": docs["source"].take(counts["row"]), "term": counts["term"], "n": counts["count_all"]})
+    counts = counts.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+    counts = counts.set_column(counts.column_names.index("term"), "term", words.dictionary.take(counts["term"]))
+    return counts.filter(pc.not_equal(counts["term"], "")).select(["lang", "source", "term", "n_sum", "n_count"])
 
-    A term that enough documents of a language hold is in enough documents
-    altogether, so one vocabulary serves all languages. The vectors then tell in
-    how many documents of its own language a term occurs.
-    """
-    # In plain ASCII the fast lower() changes the same letters.
-    is_ascii = F.length("text") == F.octet_length("text")
-    small = F.when(is_ascii, F.lower("text")).otherwise(F.translate("text", CAPITALS, SMALL))
-    terms = docs.select("lang", "source", F.array_remove(F.split(small, BETWEEN_TERMS), "").alias("terms"))
-    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_documents, vocabSize=2**31 - 1).fit(terms)
-    vector = F.unwrap_udt("counts")
-    counted = settled(
-        model.transform(terms)
-        .select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("place"), vector["values"].alias("n"))))
-        .groupBy("lang", "source", "place")
-        .agg(F.sum("n").cast("bigint").alias("n"), F.count("*").alias("documents"))
-    )
-    kept = counted.groupBy("lang", "place").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= min_documents)
-    vocabulary = docs.sparkSession.createDataFrame(list(enumerate(model.vocabulary)), "place int, term string")
-    kept = settled(kept.join(vocabulary, "place").select("lang", "place", "term"))
-    return settled(counted.join(kept, ["lang", "place"]).select("lang", "source", "term", "n")), kept.groupBy("lang").agg(F.count("*").alias("terms"))
+
+def _batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, source, text) to (lang, source, term, n, documents), summed over each batch."""
+    for batch in batches:
+        portions = pa.concat_tables(_portion_counts(batch.slice(start, PORTION)) for start in range(0, max(len(batch), 1), PORTION))
+        summed = portions.group_by(["lang", "source", "term"], use_threads=False).aggregate([("n_sum", "sum"), ("n_count", "sum")])
+        yield from summed.select(["lang", "source", "term", "n_sum_sum", "n_count_sum"]).rename_columns(["lang", "source", "term", "n", "documents"]).to_batches()
+
+
+def _term_counts(docs: DataFrame, min_documents: int) -> tuple[DataFrame, DataFrame]:
+    """(lang, source, term, n) for kept terms that occur in a source, and each language's number of kept terms."""
+    counted = docs.select("lang", "source", "text").mapInArrow(_batch_counts, "lang string, source string, term string, n long, documents long")
+    # One shuffle by term serves both the sums by source and those over the language.
+    counted = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    documents = F.sum("documents").over(Window.partitionBy("lang", "term"))
+    counts = settled(counted.withColumn("documents", documents).where(F.col("documents") >= min_documents).select("lang", "source", "term", "n"))
+    return counts, counts.select("lang", "term").distinct().groupBy("lang").agg(F.count("*").alias("terms"))
 
 
 def source_divergence(
@@ -74,7 +84,7 @@ def source_divergence(
     A language keeps the terms that ``min_documents`` of its documents hold. Null
     texts, languages and sources count as empty ones. Sources without terms are
     compared too. Repeated rows count as often as they occur; other columns are
-    ignored. The kept vocabulary passes through the driver once.
+    ignored.
     """
     plain = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in ((text_col, "text"), (lang_col, "lang"), (source_col, "source"))]
     docs = docs.select(*plain)
