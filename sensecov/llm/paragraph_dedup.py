@@ -6,7 +6,9 @@ are alike if at least four fifths of all their five-word shingles are in both.
 Bands of MinHash values bring such paragraphs together: at a similarity of 0.8,
 one of twelve bands of four values agrees in 99.8 % of cases. Within a band the
 shingles themselves are compared, and alike paragraphs form groups over chains of
-links. The first place of each group in the corpus stays, the others are removed.
+links. The first place of each group in the corpus stays, the others are removed,
+if they and their neighbours to remove have 25 words together. Shorter repeats, such
+as headings and licence notes, are no copied paragraphs.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -29,6 +31,7 @@ LEAST_WORDS = 25
 PASSAGE_LINES = 4  # short lines in a passage, on average
 BANDS = 12
 BAND_VALUES = 4
+PORTION = 500  # paragraphs hashed at once
 
 # Paragraphs of a band are compared in blocks of this many; those of a larger band meet in pairs of blocks.
 BLOCK = 1024
@@ -42,29 +45,37 @@ _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) |
 _OFFSETS = _RANDOM.integers(0, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64)
 
 
-def shingles(paragraph: str) -> np.ndarray:
-    """Sorted distinct hashes of a paragraph's shingles; one with fewer words is one shingle."""
+def _hashes(paragraph: str) -> Iterator[int]:
+    """The hash of each of a paragraph's shingles; one with fewer words is one shingle."""
     words = paragraph.encode("utf-8", "replace").lower().split()
     size = min(SHINGLE_WORDS, len(words))
-    joined = map(b" ".join, zip(*(words[i:] for i in range(size))))
-    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, joined), np.uint64))
+    return map(xxhash.xxh64_intdigest, map(b" ".join, zip(*(words[i:] for i in range(size)))))
 
 
-def band_keys(hashes: np.ndarray) -> list[int]:
-    """One signed 64-bit key for each band of MinHash values."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for start in range(0, len(hashes), 4096):  # a long paragraph in portions
-        mixed = hashes[start : start + 4096, None] * _FACTORS + _OFFSETS
+def shingles(paragraph: str) -> np.ndarray:
+    """Sorted distinct hashes of a paragraph's shingles."""
+    return np.unique(np.fromiter(_hashes(paragraph), np.uint64))
+
+
+def band_keys(paragraphs: list[str]) -> list[list[int]]:
+    """For each paragraph, one signed 64-bit key for each band of MinHash values. A paragraph has a word at least."""
+    hashes = [np.fromiter(_hashes(text), np.uint64) for text in paragraphs]
+    starts = np.cumsum([0, *map(len, hashes[:-1])])
+    hashes = np.concatenate(hashes)
+    least = np.empty((len(paragraphs), len(_FACTORS)), np.uint64)
+    for i, (factor, offset) in enumerate(zip(_FACTORS, _OFFSETS)):
+        mixed = hashes * factor + offset
         mixed ^= mixed >> np.uint64(32)
-        np.minimum(least, mixed.min(axis=0), out=least)
-    bands = least.reshape(BANDS, BAND_VALUES)
-    return [xxhash.xxh64_intdigest(band.tobytes(), i) - (1 << 63) for i, band in enumerate(bands)]
+        least[:, i] = np.minimum.reduceat(mixed, starts)
+    bands = least.view(f"V{8 * BAND_VALUES}").tolist()
+    return [[xxhash.xxh64_intdigest(band, i) - (1 << 63) for i, band in enumerate(row)] for row in bands]
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(node, place, text) to (node, place, bands)."""
     for batch in batches:
-        keys = [band_keys(shingles(text.as_py())) for text in batch.column(2)]
+        texts = batch.column(2)
+        keys = [k for start in range(0, len(texts), PORTION) for k in band_keys(texts.slice(start, PORTION).to_pylist())]
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, pa.list_(pa.int64()))], ["node", "place", "bands"])
 
 
@@ -148,12 +159,15 @@ def _alike(distinct: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, lines): each long line alone, and short neighbours together; a line is number, n_words and text.
+    """(id, lines): each long line alone, and short neighbours together.
+
+    A line is its number, its rank among lines with words, n_words and text.
 
     A passage of short lines ends after a line whose hash says so, hence at the same lines in every copy.
     """
     lines = F.transform(F.split(F.col(text_col).cast("string"), "\n"), lambda x, i: F.struct(i.alias("paragraph"), word_count(x).alias("n_words"), x.alias("text")))
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.filter(lines, lambda x: x["n_words"] > 0).alias("all"))
+    rows = rows.withColumn("all", F.transform("all", lambda x, i: x.withField("rank", i)))
 
     def starts(x: Column, i: Column) -> Column:
         above = F.get("all", i - 1)
@@ -165,12 +179,19 @@ def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _repeated_short_lines(passages: DataFrame) -> DataFrame:
-    """(id, paragraph, n_words, kept) of short lines that equal an earlier one."""
+    """(id, paragraph, rank, n_words, kept) of short lines that equal an earlier one."""
     lines = passages.select("id", F.explode("lines").alias("line")).where(F.col("line.n_words") < LEAST_WORDS)
-    lines = lines.select("id", "line.paragraph", "line.n_words", F.xxhash64("line.text").alias("node"))
+    lines = lines.select("id", "line.paragraph", "line.rank", "line.n_words", F.xxhash64("line.text").alias("node"))
     place = F.struct("id", "paragraph")
     firsts = lines.groupBy("node").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where(F.col("kept") != F.col("last"))
-    return lines.join(firsts, "node").where(place != F.col("kept")).select("id", "paragraph", "n_words", "kept")
+    return lines.join(firsts, "node").where(place != F.col("kept")).select("id", "paragraph", "rank", "n_words", "kept")
+
+
+def _long_stretches(found: DataFrame) -> DataFrame:
+    """Lines to remove that have LEAST_WORDS words, alone or with the lines to remove right above and below."""
+    above = F.row_number().over(Window.partitionBy("id").orderBy("paragraph"))
+    found = found.withColumn("stretch", F.col("rank") - above)
+    return found.withColumn("words", F.sum("n_words").over(Window.partitionBy("id", "stretch"))).where(F.col("words") >= LEAST_WORDS)
 
 
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,8 +216,9 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     grouped = grouped.where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     removed = settled(grouped.join(firsts, "component").select("node", "kept"))
-    numbers = F.transform("lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["n_words"].alias("n_words")))
+    numbers = F.transform("lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["rank"].alias("rank"), x["n_words"].alias("n_words")))
     later = texts.select("id", "start", "node", numbers.alias("lines")).join(removed, "node").where(place != F.col("kept"))
-    later = later.select("id", F.explode("lines").alias("line"), "kept").select("id", "line.paragraph", "line.n_words", "kept")
-    found = later.unionByName(_repeated_short_lines(passages)).groupBy("id", "paragraph").agg(F.max("n_words").alias("n_words"), F.min("kept").alias("kept"))
+    later = later.select("id", F.explode("lines").alias("line"), "kept").select("id", "line.paragraph", "line.rank", "line.n_words", "kept")
+    found = later.unionByName(_repeated_short_lines(passages)).groupBy("id", "paragraph")
+    found = _long_stretches(found.agg(F.min("rank").alias("rank"), F.max("n_words").alias("n_words"), F.min("kept").alias("kept")))
     return found.select(F.col("id").alias(id_col), "paragraph", "n_words", F.col("kept.id").alias("first_id"), F.col("kept.paragraph").alias("first_paragraph"))

@@ -224,7 +224,14 @@ def test_paragraphs_of_short_lines(spark):
     rows = [(1, "\n".join(lines)), (2, words(13, 40) + "\n" + "\n".join(near)), (3, lines[5])]
     found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     gone = {(r.doc_id, r.paragraph) for r in found}
-    assert len(gone) == len(found) and {(2, i + 1) for i in range(40) if i != 20} | {(3, 0)} <= gone <= {(2, i + 1) for i in range(40)} | {(3, 0)}
+    assert len(gone) == len(found) and {(2, i + 1) for i in range(40) if i != 20} <= gone <= {(2, i + 1) for i in range(40)}
+
+
+def test_short_repeats_alone_stay(spark):
+    note, lines = "All rights reserved.", [words(80 + i, 12) for i in range(3)]
+    rows = [(1, "\n".join([words(71, 40), note, *lines])), (2, note + "\n" + words(72, 40)), (3, "\n\n".join([words(73, 40), *lines, note])), (4, note)]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph) for r in found} == {(3, 2), (3, 4), (3, 6), (3, 8)}
 
 
 def test_preferences(spark):
