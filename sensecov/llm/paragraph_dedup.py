@@ -9,6 +9,9 @@ shingles themselves are compared, and alike paragraphs form groups over chains o
 links. The first place of each group in the corpus stays, the others are removed,
 if they and their neighbours to remove have 25 words together. Shorter repeats, such
 as headings and licence notes, are no copied paragraphs.
+
+A paragraph that stays may still hold a passage of an earlier document, word for word.
+Such passages of 50 words or more are removed from it.
 """
 
 from __future__ import annotations
@@ -23,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from sensecov.llm.components import components
-from sensecov.llm.shared import settled, word_count, written
+from sensecov.llm.copied_passages import copied_passages
+from sensecov.llm.shared import possibly_in, settled, word_count, written
+from sensecov.llm.word_hashes import shingle_hashes
 
 SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
@@ -36,32 +41,21 @@ PORTION = 500  # paragraphs hashed at once
 # Paragraphs of a band are compared in blocks of this many; those of a larger band meet in pairs of blocks.
 BLOCK = 1024
 
-# A bitmap of nodes takes 16 MB at most.
-BITMAP_BLOCK, BITMAP_BLOCKS = 32768, 4096
-
 # The hash family behind the MinHash values.
 _RANDOM = np.random.default_rng(20240304)
 _FACTORS = _RANDOM.integers(1, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64) | np.uint64(1)
 _OFFSETS = _RANDOM.integers(0, 1 << 63, BANDS * BAND_VALUES, dtype=np.uint64)
 
 
-def _hashes(paragraph: str) -> Iterator[int]:
-    """The hash of each of a paragraph's shingles; one with fewer words is one shingle."""
-    words = paragraph.encode("utf-8", "replace").lower().split()
-    size = min(SHINGLE_WORDS, len(words))
-    return map(xxhash.xxh64_intdigest, map(b" ".join, zip(*(words[i:] for i in range(size)))))
-
-
-def shingles(paragraph: str) -> np.ndarray:
-    """Sorted distinct hashes of a paragraph's shingles."""
-    return np.unique(np.fromiter(_hashes(paragraph), np.uint64))
+def shingle_sets(paragraphs: list[str]) -> list[np.ndarray]:
+    """Sorted distinct hashes of each paragraph's shingles."""
+    hashes, starts = shingle_hashes(paragraphs, SHINGLE_WORDS)
+    return [np.unique(own) for own in np.split(hashes, starts[1:])]
 
 
 def band_keys(paragraphs: list[str]) -> list[list[int]]:
     """For each paragraph, one signed 64-bit key for each band of MinHash values. A paragraph has a word at least."""
-    hashes = [np.fromiter(_hashes(text), np.uint64) for text in paragraphs]
-    starts = np.cumsum([0, *map(len, hashes[:-1])])
-    hashes = np.concatenate(hashes)
+    hashes, starts = shingle_hashes(paragraphs, SHINGLE_WORDS)
     least = np.empty((len(paragraphs), len(_FACTORS)), np.uint64)
     for i, (factor, offset) in enumerate(zip(_FACTORS, _OFFSETS)):
         mixed = hashes * factor + offset
@@ -113,30 +107,19 @@ def _link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array([x[side] for x in found], pa.int64()) for side in (0, 1)], ["a", "b"])
 
     for batch in batches:
-        for key, node, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+        texts = batch.column(2)
+        found = (own for start in range(0, len(texts), PORTION) for own in shingle_sets(texts.slice(start, PORTION).to_pylist()))
+        for key, node, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), found):
             if key != block:
                 if len(nodes) > 1:
                     yield links()
                 block, nodes, sets = key, [], []
             nodes.append(node)
-            sets.append(shingles(text))
+            sets.append(own)
     if len(nodes) > 1:
         yield links()
 
 
-def _possibly_in(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows whose node has its bit set in a bitmap of the wanted nodes: all wanted ones and few others.
-
-    The bitmap is broadcast; it has BITMAP_BLOCKS blocks at most, whatever the number of nodes.
-    """
-    bit = F.pmod("node", F.lit(BITMAP_BLOCKS * BITMAP_BLOCK))
-    block, inside = F.floor(bit / BITMAP_BLOCK), bit % BITMAP_BLOCK
-    bitmap = wanted.groupBy(block.alias("part")).agg(F.bitmap_construct_agg(inside).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright(inside, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = rows.withColumn("part", block).join(F.broadcast(bitmap), "part")
-    return marked.where(F.getbit(byte, inside.bitwiseAND(7).cast("int")) == 1).select(*rows.columns)
-
-
 def _alike(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) among nodes whose components are those of all similar pairs that share a band.
 
@@ -153,7 +136,7 @@ def _alike(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     members = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     block = F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("block")
-    texts = _possibly_in(texts, wanted).join(wanted, "node").where(F.col("place") == F.col("first")).select("node", "text")
+    texts = possibly_in(texts, wanted).join(wanted, "node").where(F.col("place") == F.col("first")).select("node", "text")
     texts = members.select("node", block).join(texts, "node").select("block", "node", "text")
     return texts.repartition("block").sortWithinPartitions("block").mapInArrow(_link_blocks, "a long, b long")
 
@@ -181,7 +164,7 @@ def _passages(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def _repeated_short_lines(passages: DataFrame) -> DataFrame:
     """(id, paragraph, rank, n_words, kept) of short lines that equal an earlier one."""
     lines = passages.select("id", F.explode("lines").alias("line")).where(F.col("line.n_words") < LEAST_WORDS)
-    lines = lines.select("id", "line.paragraph", "line.rank", "line.n_words", F.xxhash64("line.text").alias("node"))
+    lines = lines.select("id", "line.paragraph", "line.rank", "line.n_words", "line.node")
     place = F.struct("id", "paragraph")
     firsts = lines.groupBy("node").agg(F.min(place).alias("kept"), F.max(place).alias("last")).where(F.col("kept") != F.col("last"))
     return lines.join(firsts, "node").where(place != F.col("kept")).select("id", "paragraph", "rank", "n_words", "kept")
@@ -194,12 +177,25 @@ def _long_stretches(found: DataFrame) -> DataFrame:
     return found.withColumn("words", F.sum("n_words").over(Window.partitionBy("id", "stretch"))).where(F.col("words") >= LEAST_WORDS)
 
 
+def _parts(passages: DataFrame) -> DataFrame:
+    """Copied parts of lines, with those of a line that overlap or touch joined to one."""
+    line = Window.partitionBy("id", "paragraph").orderBy("start", "n_words", "first_id", "first_paragraph")
+    end = F.col("start") + F.col("n_words")
+    reached = F.max(end).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    parts = passages.withColumn("end", end).withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    parts = parts.withColumn("part", F.sum("new").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    kept = F.struct(F.col("first_id").alias("id"), F.col("first_paragraph").alias("paragraph"))
+    parts = parts.groupBy("id", "paragraph", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(kept).alias("kept"))
+    return parts.select("id", "paragraph", (F.col("end") - F.col("start")).cast("bigint").alias("n_words"), "kept", "start")
+
+
 def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per paragraph to remove: id, paragraph (line number from 0), n_words, first_id, first_paragraph.
+    """One row per paragraph, or part of one, to remove: id, paragraph (line number from 0), n_words, first_id, first_paragraph, start.
 
     ``first_id`` and ``first_paragraph`` name the place that stays, for short lines
     perhaps the start of their passage: the smallest id, then the smallest line
-    number. Null and empty texts have no paragraphs; rows without an id are left out.
+    number. ``start`` is the number of words before the part to remove, 0 for whole
+    paragraphs. Null and empty texts have no paragraphs; rows without an id are left out.
     Rows that repeat an id and text share their places, so nothing is removed for
     that. Other columns are ignored.
     """
@@ -207,6 +203,9 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = passages.select("id", "lines", F.get("lines", F.lit(0))["paragraph"].alias("start"), F.array_join(F.transform("lines", lambda x: x["text"]), "\n").alias("text"))
     texts = texts.withColumn("node", F.xxhash64("text"))
     place = F.struct("id", F.col("start").alias("paragraph"))
+    # The lines without their texts are read several times.
+    numbers = F.transform("lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["rank"].alias("rank"), x["n_words"].alias("n_words"), F.xxhash64(x["text"]).alias("node")))
+    numbered = written(texts.select("id", "start", "node", numbers.alias("lines")))
     placed = texts.select("node", place.alias("place"), "text")
     schema = StructType([*placed.schema.fields[:2], StructField("bands", ArrayType(LongType()))])
     banded = placed.mapInArrow(_banded, schema)
@@ -216,9 +215,11 @@ def repeated_paragraphs(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     grouped = grouped.where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "node"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("kept"))
     removed = settled(grouped.join(firsts, "component").select("node", "kept"))
-    numbers = F.transform("lines", lambda x: F.struct(x["paragraph"].alias("paragraph"), x["rank"].alias("rank"), x["n_words"].alias("n_words")))
-    later = texts.select("id", "start", "node", numbers.alias("lines")).join(removed, "node").where(place != F.col("kept"))
+    later = numbered.join(removed, "node").where(place != F.col("kept"))
     later = later.select("id", F.explode("lines").alias("line"), "kept").select("id", "line.paragraph", "line.rank", "line.n_words", "kept")
-    found = later.unionByName(_repeated_short_lines(passages)).groupBy("id", "paragraph")
+    found = later.unionByName(_repeated_short_lines(numbered)).groupBy("id", "paragraph")
     found = _long_stretches(found.agg(F.min("rank").alias("rank"), F.max("n_words").alias("n_words"), F.min("kept").alias("kept")))
-    return found.select(F.col("id").alias(id_col), "paragraph", "n_words", F.col("kept.id").alias("first_id"), F.col("kept.paragraph").alias("first_paragraph"))
+    found = settled(found.select("id", "paragraph", "n_words", "kept", F.lit(0).alias("start")))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).dropna()
+    found = found.unionByName(_parts(copied_passages(rows)).join(found, ["id", "paragraph"], "left_anti"))
+    return found.select(F.col("id").alias(id_col), "paragraph", "n_words", F.col("kept.id").alias("first_id"), F.col("kept.paragraph").alias("first_paragraph"), "start")

@@ -234,6 +234,18 @@ def test_short_repeats_alone_stay(spark):
     assert {(r.doc_id, r.paragraph) for r in found} == {(3, 2), (3, 4), (3, 6), (3, 8)}
 
 
+def test_passages_inside_other_paragraphs(spark):
+    """A copied passage is found whole, though it lies within longer paragraphs and its lines break elsewhere."""
+    passage = words(90, 60).split()
+    rows = [
+        (1, f"{words(91, 90)} {' '.join(passage)} {words(92, 70)}"),
+        (2, f"{words(93, 30)}\n{words(94, 200)} {' '.join(passage[:35])}\n{' '.join(passage[35:])} {words(95, 150)}"),
+        (3, words(96, 300)),
+    ]
+    found = repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(2, 1, 35, 1, 0, 200), (2, 2, 25, 1, 0, 0)}
+
+
 def test_preferences(spark):
     turns = [("user", "Hi"), ("assistant", "Yes"), ("user", "More"), ("assistant", None)]  # made-up chat turns
     rows = [(1, turns[:2], [turns[0], ("assistant", "No")]), (2, turns, turns), (3, None, turns[:1])]
