@@ -27,7 +27,7 @@ from sensecov.operators import conform, participants
 from sensecov.operators.branches import cols_of, parse_envelope
 from sensecov.operators.erasure import without_erased
 from sensecov.operators.quarantine import with_reasons, yields_rows
-from sensecov.operators.tables import BRANCHES, branches_of, dedupe_wifi_state, finish_table
+from sensecov.operators.tables import BRANCHES, BY_NAME, branches_of, dedupe_wifi_state, finish_table
 from sensecov.session import prepare, shared_dir
 from sensecov.sources.exports import load_ema, truncate_history
 from sensecov.sources.raw import StudyInputs, phone_envelope
@@ -141,7 +141,15 @@ def route_rows(env: DataFrame, tables: list[str]) -> DataFrame:
     """Envelope rows with a reject reason, whether a table uses them, and the output rows for ``tables``.
 
     There is one array of output rows per normaliser. Those of Wi-Fi states are always kept, for the ledger.
+    Each system's rows are routed apart, so that none is tried against the other system's normalisers.
     """
+    ios, android = (
+        _route_system(env.filter(F.col("os") == os).withColumn("os", F.lit(os)), tables) for os in ("ios", "android")
+    )
+    return ios.unionByName(android)
+
+
+def _route_system(env: DataFrame, tables: list[str]) -> DataFrame:
     r = with_reasons(parse_envelope(env))
     return r.select(
         "source_file",
@@ -160,7 +168,7 @@ def route_rows(env: DataFrame, tables: list[str]) -> DataFrame:
 
 
 def staged_branch(staged: DataFrame, name: str) -> DataFrame:
-    return staged.filter(F.col(name).isNotNull()).select("source_file", "rowid", F.inline(F.col(name)))
+    return staged.filter((F.col("os") == BY_NAME[name].os) & F.col(name).isNotNull()).select("source_file", "rowid", F.inline(F.col(name)))
 
 
 def ledger_rows(staged: DataFrame) -> DataFrame:
@@ -253,7 +261,7 @@ def ingest_batch(
         failed = failed_files.withColumn("tables", no_tables).withColumn("recorded_at", F.current_timestamp())
         store.write_batch(failed, batch_id, "ledger")
         return store.ledger().filter(F.col("batch_id") == batch_id).select(*LEDGER_COLUMNS)
-    store.write_batch(route_rows(batch_env, tables), batch_id, "staging")
+    store.write_batch(route_rows(batch_env, tables), batch_id, "staging", by="os")
     staged = spark.read.parquet(store.path("staging", f"batch_id={batch_id}"))
 
     def checked(table: str) -> DataFrame:

@@ -8,7 +8,7 @@ Layout under the store root::
     exports/<name>/v=<version>/...     survey and coaching snapshots; the newest version is current
     erased/v=<version>/...             accounts and people whose rows are never stored again
     pending/batch_id=<n>/...           log files a batch reads, with the tables they lack
-    staging/batch_id=<n>/...           routed log rows of a batch, read once per table
+    staging/batch_id=<n>/os=<os>/...   routed log rows of a batch, read once per table
 
 Appends are exactly-once for a single writer: a batch number is derived from
 the ledger, every write of a batch overwrites only that batch's partition, and
@@ -53,9 +53,15 @@ class StudyStore:
         stored = self.read("tables", table)
         return empty_table(self.spark, table) if stored is None else stored
 
-    def write_batch(self, df: DataFrame, batch_id: int, *parts: str) -> None:
-        """Write ``df`` as partition ``batch_id`` of a table, replacing only that partition, also by no rows."""
-        df.write.mode("overwrite").parquet(self.path(*parts, f"batch_id={batch_id}"))
+    def write_batch(self, df: DataFrame, batch_id: int, *parts: str, by: str | None = None) -> None:
+        """Write ``df`` as partition ``batch_id`` of a table, replacing only that partition, also by no rows.
+
+        ``by`` names a column whose values get a folder each within the batch.
+        """
+        writer = df.write.mode("overwrite")
+        if by is not None:
+            writer = writer.partitionBy(by)
+        writer.parquet(self.path(*parts, f"batch_id={batch_id}"))
 
     def _versions(self, *parts: str) -> list[str]:
         jvm = self.spark._jvm

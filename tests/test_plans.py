@@ -74,3 +74,14 @@ def test_ingest_of_chosen_tables_stages_only_theirs_and_counts_files_without_sor
     staged = spark.read.parquet(f"{root}/staging/batch_id=0")
     assert "android_screen" in staged.columns and "android_location" not in staged.columns
     assert "SortAggregate" not in plan_of(I.ledger_rows(staged))
+
+
+def test_a_later_ingest_tries_rows_against_normalisers_of_their_own_system_only(spark, small):
+    from sensecov.plans import ingest as I
+    from sensecov.sources.raw import StudyInputs
+
+    env = I.log_envelope(StudyInputs(spark, small))
+    files = I.missing_tables(env, None, list(I.ALL_TABLES)).withColumn("missing", I.table_bits(I.F.col("missing")))
+    routed = I.route_rows(env.join(files, "source_file"), list(I.ALL_TABLES)).select("ios_calls", "android_calls")
+    plan = routed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("null AS android_calls#") == 1 and plan.count("null AS ios_calls#") == 1
