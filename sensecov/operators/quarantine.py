@@ -86,15 +86,19 @@ def reject_reason(c: dict[str, Column]) -> Column:
     return F.when(handled & ~yields_rows(c), reason)
 
 
-def routed(parsed: DataFrame, branches: list[Branch] = BRANCHES) -> DataFrame:
-    """Parsed envelope rows with one array column per branch (null where it does not apply)."""
+def routed(parsed: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Parsed envelope rows with one array column per branch (null where it does not apply).
+
+    With ``tables``, branches of other tables only mark the log rows that give them rows.
+    """
     c = cols_of(parsed)
-    return parsed.select("*", *[b.rows_of(c).alias(b.name) for b in branches])
+    arrays = [b.rows_of(c) if tables is None or b.table in tables else b.marks_of(c) for b in BRANCHES]
+    return parsed.select("*", *[a.alias(b.name) for a, b in zip(arrays, BRANCHES)])
 
 
-def with_reasons(parsed: DataFrame) -> DataFrame:
-    """Routed rows plus ``reject_reason``; each branch's rows are computed once and read twice."""
-    r = routed(parsed)
+def with_reasons(parsed: DataFrame, tables: list[str] | None = None) -> DataFrame:
+    """Routed rows (of ``tables``) plus ``reject_reason``; each branch's rows are computed once and read twice."""
+    r = routed(parsed, tables)
     c = cols_of(r)
     return r.withColumn("reject_reason", cached_expr(("reject", tuple(sorted(c))), lambda: reject_reason(c)))
 

@@ -150,7 +150,7 @@ def route_rows(env: DataFrame, tables: list[str]) -> DataFrame:
 
 
 def _route_system(env: DataFrame, tables: list[str]) -> DataFrame:
-    r = with_reasons(parse_envelope(env))
+    r = with_reasons(parse_envelope(env), [*tables, "WIFI_STATE"])
     return r.select(
         "source_file",
         F.col("row_idx").alias("rowid"),

@@ -154,3 +154,28 @@ def test_scalars_behind_white_space(spark):
     texts = {' "a"': True, "\n1": True, "\t\r\n{}": False, '\n[1]': False, " {}": False, "null ": True, "1 2": False}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", P.is_json_scalar(F.col("t")).alias("s")).collect()
     assert {r.t: r.s for r in rows} == texts
+
+
+def test_lists_of_objects_read_at_once_equal_their_elements(spark):
+    # Made-up payloads: plain objects, other elements, strings that look like lists, repeated keys, long numbers.
+    texts = [
+        '{"a": [{"x": 1.50, "y": "b"}, {"x": null}]}',
+        '{"a": []}',
+        '{"a": [{}]}',
+        '{"a": [{"x": 1}, 2, "t", null, [3]]}',
+        '{"a": [null]}',
+        '{"a": [{"x": "[1]", "y": "{}"}]}',
+        '{"a": [{"x": 1, "x": 2, "y": {"z": [1, "q"]}}]}',
+        '{"a": [{"x": 12345678901234567890123, "y": 1e400, "z": 0.1000000000000000055, "w": -0.0}]}',
+        '{"a": "[{}]"}',
+        '{"a": 5}',
+        "{}",
+        None,
+    ]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(P.json_object(P.marked_strings(F.col("t"))).alias("o"))
+    rows = df.select(
+        P.first_value_objects(F.col("o")).alias("at_once"),
+        F.transform(P.first_value_list(F.col("o")), P.element_object).alias("each"),
+    ).collect()
+    assert [r.at_once for r in rows] == [r.each for r in rows]
+    assert rows[0].at_once == [{"x": "1.5", "y": "b"}, {"x": None}] and rows[3].at_once[1:] == [None] * 4

@@ -85,3 +85,13 @@ def test_a_later_ingest_tries_rows_against_normalisers_of_their_own_system_only(
     routed = I.route_rows(env.join(files, "source_file"), list(I.ALL_TABLES)).select("ios_calls", "android_calls")
     plan = routed._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("null AS android_calls#") == 1 and plan.count("null AS ios_calls#") == 1
+
+
+def test_ingest_of_chosen_tables_builds_no_rows_of_others(spark, small):
+    from sensecov.plans import ingest as I
+    from sensecov.sources.raw import StudyInputs
+
+    env = I.log_envelope(StudyInputs(spark, small)).selectExpr("*", "0L AS missing", "false AS again")
+    routed = I.route_rows(env, ["LOCATION"]).select("used", "reject_reason", "android_location")
+    plan = routed._jdf.queryExecution().optimizedPlan().toString()
+    assert "latitude" in plan and "bt_address" not in plan and "battery_left" not in plan
